@@ -8,3 +8,11 @@ and commits offsets so that it resumes without losing or repeating records.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run on executors (pandas UDFs, grouped maps)
+# travel with the job, so executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

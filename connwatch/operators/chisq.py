@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from connwatch.operators.features import Encoding
@@ -78,7 +79,7 @@ def chi_square_upper_tail(statistic: float, dof: int) -> float:
     return _upper_gamma_q(dof / 2.0, statistic / 2.0)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _p_value(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(
         [chi_square_upper_tail(float(s), int(d)) for s, d in zip(statistic, dof)], dtype="float64"

@@ -11,9 +11,9 @@ Two fit modes:
 
 * ``unseen="error"`` (the plain operator): n indexed values give n - 1
   one-hot slots and an unseen value fails the transform.
-* ``unseen="zeros"`` (the jobs): the indexer keeps one extra index for unseen
-  values and that index is the dropped reference, so every seen value keeps
-  its own slot (n per column) and an unseen value encodes as all zeros.
+* ``unseen="zeros"`` (the jobs): the indexer gives unseen values one extra
+  index, which the encoder treats as invalid and drops, so every seen value
+  keeps its own slot (n per column) and an unseen value encodes as all zeros.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from pyspark.sql.window import Window
 from connwatch.schema import CATEGORICAL, FEATURES
 
 IDX = "__idx"
+NUM = "__num"
 VEC = "__vec"
 
 
@@ -55,9 +56,14 @@ def encoding_pipeline(columns: list[str] | None = None, one_hot: bool = True,
             )
         )
         if one_hot:
+            # The encoder names slots after category values and rejects an empty
+            # value as a name, so it reads plain copies of the indexes (no value
+            # names) and takes each size from the fitting data: n seen values.
+            copies = ", ".join(f"{c + IDX} + 0.0 AS {c + NUM}" for c in cats)
+            stages.append(SQLTransformer(statement=f"SELECT *, {copies} FROM __THIS__"))
             stages.append(
-                OneHotEncoder(inputCols=[c + IDX for c in cats], outputCols=[c + VEC for c in cats],
-                              dropLast=True)
+                OneHotEncoder(inputCols=[c + NUM for c in cats], outputCols=[c + VEC for c in cats],
+                              dropLast=True, handleInvalid="keep" if unseen == "zeros" else "error")
             )
     suffix = VEC if one_hot else IDX
     assembled = [c + suffix if c in CATEGORICAL else c for c in cols]
@@ -100,7 +106,8 @@ class Encoding:
         for c in self.columns:
             if c in CATEGORICAL and self.one_hot:
                 values = vocab[c] if self.unseen == "zeros" else vocab[c][:-1]
-                out.extend((len(out) + i, c, v) for i, v in enumerate(values))
+                base = len(out)
+                out.extend([(base + i, c, v) for i, v in enumerate(values)])
             else:
                 out.append((len(out), c, None))
         return out
@@ -108,7 +115,7 @@ class Encoding:
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``features`` and drop the intermediate index and one-hot columns."""
         out = self.model.transform(df)
-        temp = [c for c in out.columns if c.endswith(IDX) or c.endswith(VEC)]
+        temp = [c for c in out.columns if c.endswith((IDX, NUM, VEC))]
         return out.drop(*temp)
 
     def slot_table(self, spark: SparkSession) -> DataFrame:
