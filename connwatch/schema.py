@@ -104,3 +104,9 @@ def resolve_column(columns: list[str], name: str) -> str:
         if c.lower() == name.lower():
             return c
     raise KeyError(f"no column {name!r} among {columns}")
+
+
+# Columns of a resolved keyed-table row, as the readers of the tables see them.
+KEYED_COLUMNS = ["id", "trans_time", "table_name", "write_seq"] + FEATURES + [
+    LABEL, "label_source", "model_version", "written_at"
+]
