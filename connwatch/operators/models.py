@@ -34,7 +34,7 @@ FOREST_PARAMS = dict(numTrees=20, maxDepth=5, impurity="gini", maxBins=700)
 BAYES_PARAMS = dict(modelType="multinomial", smoothing=1.0)
 # Elastic-net logistic regression, standardised, with intercept.
 LOGISTIC_PARAMS = dict(maxIter=20, regParam=0.3, elasticNetParam=0.8, standardization=True,
-                       fitIntercept=True, family="auto")
+                       fitIntercept=True, family="multinomial")
 
 DEFAULT_SEED = 42
 

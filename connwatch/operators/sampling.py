@@ -5,7 +5,8 @@ the number of attack rows, so the majority class stops dominating. Two ways
 to get the centres:
 
 * ``centroid_undersample``: MLlib ``KMeans`` over all normal rows (squared
-  Euclidean distance, at most 30 iterations, fixed seed); k = 1 is the mean.
+  Euclidean distance, random initial centres, at most 30 iterations, fixed
+  seed); k = 1 is the mean.
   Its cost grows with rows x k, and k grows with the data.
 * ``sharded_undersample``: the normal rows are split into hash shards of
   ``record_id``; each shard gets a share of k proportional to its size
@@ -41,8 +42,10 @@ def centroid_undersample(normal: DataFrame, k: int, seed: int = 42, features: st
         return mean.select(
             F.lit(0).alias("centroid_id"), vector_to_array("m").alias("features"), F.lit(0.0).alias("label")
         ).where(F.col("features").isNotNull())
+    # Random initial centres: k-means|| can hand back fewer than k candidates
+    # when k is close to the number of rows, and k here is the attack count.
     model = KMeans(k=k, maxIter=KMEANS_MAX_ITER, seed=seed, featuresCol=features,
-                   distanceMeasure="euclidean").fit(normal.select(features))
+                   distanceMeasure="euclidean", initMode="random").fit(normal.select(features))
     # The fitted centres are part of the model (at most k vectors); they go back out as rows.
     rows = [(i, [float(x) for x in c], 0.0) for i, c in enumerate(model.clusterCenters())]
     return spark.createDataFrame(rows, schema)
