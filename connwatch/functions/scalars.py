@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal or scientific number with an optional sign.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal or scientific number with an optional sign, or NaN / [+-]Infinity in any case.
+NUMBER_PATTERN = r"(?i)^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|[+-]?infinity|nan)$"
+# The white-space characters trimmed from both ends of message text.
+SPACE_CHARS = " \t\n\r\f\u000b"
 # An ISO-8601 date-time; the zone part is optional.
 TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
@@ -21,7 +23,7 @@ ZONE_PATTERN = r"(Z|z|[+-][0-9]{2}:?[0-9]{2})$"
 
 def strip_space(c: Column) -> Column:
     """Remove surrounding white space of any kind (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(SPACE_CHARS))
 
 
 def parse_number(text: Column) -> Column:
@@ -33,13 +35,7 @@ def parse_number(text: Column) -> Column:
     ``1,5``, ``1.5d``, ``inf``) is null.
     """
     t = strip_space(text)
-    low = F.lower(t)
-    return (
-        F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-        .when(low == "nan", F.lit(float("nan")))
-        .when(low.isin("infinity", "+infinity"), F.lit(float("inf")))
-        .when(low == "-infinity", F.lit(float("-inf")))
-    )
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def parse_event_time(text: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from connwatch.functions.scalars import is_finite, parse_event_time, parse_number, strip_space
-from connwatch.schema import CATEGORICAL, FEATURES, MESSAGE_SCHEMA, NUMERIC
+from connwatch.schema import CATEGORICAL, MESSAGE_SCHEMA, NUMERIC
 
 CORRUPT_FIELD = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
@@ -30,11 +30,26 @@ def payload_text(value: Column) -> Column:
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(value.cast("string"))
 
 
-def decode(envelopes: DataFrame, value: str = "value", time_col: str = "timestamp") -> DataFrame:
-    """Envelope position and time, ``is_corrupt``, ``id``, ``trans_time`` and the 41 features as text."""
+def _once(df: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of ``struct``, computed once per row.
+
+    The struct is expanded through a one-element ``inline`` generator. A
+    generator is a barrier for the optimizer: expressions that use its output
+    are not inlined into it, so an expensive expression (a JSON parse, 38
+    number parses) runs once per row however often later columns and filters
+    refer to its result.
+    """
+    return df.select("*", F.inline(F.array(struct)))
+
+
+def decode(envelopes: DataFrame, value: str = "value", keep_raw: bool = False) -> DataFrame:
+    """Envelope columns, ``is_corrupt``, ``id``, ``trans_time`` and the 41 features as text.
+
+    With ``keep_raw`` the payload text is kept as ``raw_value``.
+    """
     text = payload_text(F.col(value))
-    parsed = F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    df = envelopes.withColumn("_m", parsed).withColumn("_text", text)
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+    df = _once(envelopes, F.struct(text.alias("_text"), F.from_json(text, _PARSE_SCHEMA, opts).alias("_m")))
     corrupt = (
         F.col("_text").isNull()
         | (F.length(strip_space(F.col("_text"))) == 0)
@@ -46,13 +61,16 @@ def decode(envelopes: DataFrame, value: str = "value", time_col: str = "timestam
         F.when(~F.col("is_corrupt"), F.col(f"_m.{f.name}")).alias(f.name) for f in MESSAGE_SCHEMA.fields
     ]
     keep = [c for c in envelopes.columns if c not in (value,)]
-    out = df.select(*keep, "is_corrupt", *fields)
+    raw = [F.col("_text").alias("raw_value")] if keep_raw else []
+    out = df.select(*keep, *raw, "is_corrupt", *fields)
     return out.withColumn("trans_time", parse_event_time(F.col("trans_time")))
 
 
 def cast_numbers(decoded: DataFrame) -> DataFrame:
     """Replace the numeric text fields by doubles (trimmed; bad text is null)."""
-    return decoded.withColumns({c: parse_number(F.col(c)) for c in NUMERIC})
+    parsed = _once(decoded, F.struct(*[parse_number(F.col(c)).alias(f"_num_{c}") for c in NUMERIC]))
+    cols = [F.col(f"_num_{c}").alias(c) if c in NUMERIC else F.col(c) for c in decoded.columns]
+    return parsed.select(*cols)
 
 
 def reject_reason() -> Column:
@@ -71,16 +89,12 @@ def reject_reason() -> Column:
     )
 
 
-def prepare(envelopes: DataFrame) -> DataFrame:
+def prepare(envelopes: DataFrame, keep_raw: bool = True) -> DataFrame:
     """Decode, cast and judge each envelope: adds ``event_time`` and ``reason``.
 
     ``event_time`` is the message's own time, else the envelope time.
     """
-    df = cast_numbers(decode(envelopes))
+    df = cast_numbers(decode(envelopes, keep_raw=keep_raw))
     return df.withColumn("event_time", F.coalesce(F.col("trans_time"), F.col("timestamp"))).withColumn(
         "reason", reject_reason()
     )
-
-
-def scoring_columns() -> list[str]:
-    return list(FEATURES)

@@ -33,7 +33,8 @@ from pyspark.sql.utils import AnalysisException
 from connwatch.operators.keyed import resolve_latest
 from connwatch.schema import STORE_KEY
 
-ORDER = ["write_seq", "src_partition", "src_offset"]
+# Latest write per key: source time, then log position, then the time of the write.
+ORDER = ["write_seq", "src_partition", "src_offset", "written_at"]
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
