@@ -6,7 +6,7 @@ Spark compiles into the surrounding stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A plain decimal or scientific number with an optional sign, or NaN / [+-]Infinity in any case.
@@ -90,3 +90,23 @@ def label_class(label: Column) -> Column:
         .when(label == F.lit(0.0), "normal")
         .otherwise("anomaly")
     )
+
+
+def compute_once(df: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of ``struct``, computed once per row.
+
+    The struct is expanded through a one-element ``inline`` generator. A
+    generator is a barrier for the optimizer: expressions that use its output
+    are not inlined into it, and a filter on its output is not rewritten in
+    terms of the columns underneath. So an expensive expression (a JSON
+    parse, 38 number parses) runs once per row however often later columns
+    refer to it, and a row-wide condition over dozens of columns reaches the
+    optimizer's constraint inference as one column instead of an expression
+    whose every column may be an alias.
+    """
+    return df.select("*", F.inline(F.array(struct)))
+
+
+def filter_once(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep rows where ``condition`` holds, evaluating it once as a generated flag."""
+    return compute_once(df, F.struct(condition.alias("_keep"))).where(F.col("_keep")).drop("_keep")

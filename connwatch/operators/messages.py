@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from connwatch.functions.scalars import is_finite, parse_event_time, parse_number, strip_space
+from connwatch.functions.scalars import compute_once, parse_event_time, parse_number, strip_space
+from connwatch.operators.records import all_finite
 from connwatch.schema import CATEGORICAL, MESSAGE_SCHEMA, NUMERIC
 
 CORRUPT_FIELD = "_corrupt_record"
@@ -30,18 +31,6 @@ def payload_text(value: Column) -> Column:
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(value.cast("string"))
 
 
-def _once(df: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of ``struct``, computed once per row.
-
-    The struct is expanded through a one-element ``inline`` generator. A
-    generator is a barrier for the optimizer: expressions that use its output
-    are not inlined into it, so an expensive expression (a JSON parse, 38
-    number parses) runs once per row however often later columns and filters
-    refer to its result.
-    """
-    return df.select("*", F.inline(F.array(struct)))
-
-
 def decode(envelopes: DataFrame, value: str = "value", keep_raw: bool = False) -> DataFrame:
     """Envelope columns, ``is_corrupt``, ``id``, ``trans_time`` and the 41 features as text.
 
@@ -49,7 +38,7 @@ def decode(envelopes: DataFrame, value: str = "value", keep_raw: bool = False) -
     """
     text = payload_text(F.col(value))
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-    df = _once(envelopes, F.struct(text.alias("_text"), F.from_json(text, _PARSE_SCHEMA, opts).alias("_m")))
+    df = compute_once(envelopes, F.struct(text.alias("_text"), F.from_json(text, _PARSE_SCHEMA, opts).alias("_m")))
     corrupt = (
         F.col("_text").isNull()
         | (F.length(strip_space(F.col("_text"))) == 0)
@@ -68,16 +57,14 @@ def decode(envelopes: DataFrame, value: str = "value", keep_raw: bool = False) -
 
 def cast_numbers(decoded: DataFrame) -> DataFrame:
     """Replace the numeric text fields by doubles (trimmed; bad text is null)."""
-    parsed = _once(decoded, F.struct(*[parse_number(F.col(c)).alias(f"_num_{c}") for c in NUMERIC]))
+    parsed = compute_once(decoded, F.struct(*[parse_number(F.col(c)).alias(f"_num_{c}") for c in NUMERIC]))
     cols = [F.col(f"_num_{c}").alias(c) if c in NUMERIC else F.col(c) for c in decoded.columns]
     return parsed.select(*cols)
 
 
 def reject_reason() -> Column:
     """The first rule a decoded and cast message breaks, or null when it is valid."""
-    bad_number = F.lit(False)
-    for c in NUMERIC:
-        bad_number = bad_number | ~is_finite(F.col(c))
+    bad_number = ~all_finite(NUMERIC)
     missing_cat = F.lit(False)
     for c in CATEGORICAL:
         missing_cat = missing_cat | F.col(c).isNull()
@@ -95,6 +82,10 @@ def prepare(envelopes: DataFrame, keep_raw: bool = True) -> DataFrame:
     ``event_time`` is the message's own time, else the envelope time.
     """
     df = cast_numbers(decode(envelopes, keep_raw=keep_raw))
-    return df.withColumn("event_time", F.coalesce(F.col("trans_time"), F.col("timestamp"))).withColumn(
-        "reason", reject_reason()
+    return compute_once(
+        df,
+        F.struct(
+            F.coalesce(F.col("trans_time"), F.col("timestamp")).alias("event_time"),
+            reject_reason().alias("reason"),
+        ),
     )

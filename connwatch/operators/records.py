@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connwatch.functions.scalars import is_finite, label_class
+from connwatch.functions.scalars import filter_once, is_finite, label_class
 from connwatch.schema import CATEGORICAL, FEATURES, LABEL, NUMERIC, resolve_column
 
 UNKNOWN_ATTACK = "unknown"
@@ -43,6 +43,15 @@ def class_counts(df: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
+def all_finite(columns: list[str]) -> "F.Column":
+    """True when every column is a finite number.
+
+    One array predicate instead of a chain of 38 conditions keeps the
+    optimizer's constraint inference small when the condition is negated.
+    """
+    return F.forall(F.array(*[F.col(c).cast("double") for c in columns]), is_finite)
+
+
 def clean_condition(label: str | None = LABEL) -> "F.Column":
     """Rows a model can use: a whole, non-negative label, present categories, finite numbers."""
     cond = F.lit(True)
@@ -61,11 +70,17 @@ def clean_rows(df: DataFrame, label: str | None = LABEL) -> DataFrame:
 
 
 def no_negative_condition() -> "F.Column":
-    """True when no numeric feature is negative (multinomial naive Bayes needs this)."""
-    cond = F.lit(True)
-    for c in NUMERIC:
-        cond = cond & (F.col(c) >= 0)
-    return cond
+    """True when no numeric feature is negative (multinomial naive Bayes needs this).
+
+    Filter with ``functions.scalars.filter_once``: one condition over 38
+    columns is cheap to evaluate but costly for constraint inference.
+    """
+    return F.least(*[F.col(c) for c in NUMERIC]) >= 0
+
+
+def without_negatives(df: DataFrame) -> DataFrame:
+    """Rows with no negative numeric feature."""
+    return filter_once(df, no_negative_condition())
 
 
 def attack_lookup(df: DataFrame, dictionary: DataFrame, label: str = LABEL,

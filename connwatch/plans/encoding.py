@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connwatch.functions.scalars import is_finite
+from connwatch.functions.scalars import filter_once
 from connwatch.operators import chisq
 from connwatch.operators.features import as_array, fit_encoding, string_index_table
-from connwatch.operators.records import clean_rows
+from connwatch.operators.records import all_finite, clean_rows
 from connwatch.schema import CATEGORICAL, FEATURES, LABEL, NUMERIC
 from connwatch.sources import Tables
 
@@ -153,10 +153,7 @@ def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 38 numeric features as one unscaled vector, for rows where all are finite."""
     df = Tables(spark, tables_dir).conn_records()
-    cond = F.lit(True)
-    for c in NUMERIC:
-        cond = cond & is_finite(F.col(c))
-    return df.where(cond).select("record_id", F.array(*[F.col(c) for c in NUMERIC]).alias("features"))
+    return filter_once(df, all_finite(NUMERIC)).select("record_id", F.array(*[F.col(c) for c in NUMERIC]).alias("features"))
 
 
 def _encoded(spark: SparkSession, tables_dir: str, one_hot_slots: bool) -> DataFrame:

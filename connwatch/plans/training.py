@@ -20,7 +20,7 @@ from connwatch.operators import chisq, models
 from connwatch.operators.features import encoding_pipeline, fit_encoding
 from connwatch.operators.keyed import resolve_latest
 from connwatch.operators.metrics import eval_metrics
-from connwatch.operators.records import clean_rows, no_negative_condition
+from connwatch.operators.records import clean_rows, without_negatives
 from connwatch.operators.sampling import balance_classes
 from connwatch.schema import FEATURES, LABEL
 from connwatch.session import new_work_dir
@@ -40,7 +40,7 @@ def training_rows(store_rows: DataFrame, include_predictions: bool = False, no_n
     sources = ["imported", "predicted"] if include_predictions else ["imported"]
     rows = clean_rows(current.where(F.col("label_source").isin(*sources)))
     if no_negative:
-        rows = rows.where(no_negative_condition())
+        rows = without_negatives(rows)
     return rows.select(
         "id", "label_source", *FEATURES, F.col(LABEL).cast("double").alias("label"),
         split_side(F.col("id"), seed).alias("side"),

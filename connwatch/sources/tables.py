@@ -34,9 +34,13 @@ def read_export(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFra
         raise ValueError(
             f"export has {len(raw.columns)} columns, the declared schema {len(EXPORT_SCHEMA.fields)}"
         )
+    # Columns already named and typed as declared are selected as they are;
+    # only the others are cast and renamed.
     return raw.select(
         [
-            F.col(src).cast(field.dataType).alias(field.name)
+            F.col(src)
+            if src == field.name and raw.schema[src].dataType == field.dataType
+            else F.col(src).cast(field.dataType).alias(field.name)
             for src, field in zip(raw.columns, EXPORT_SCHEMA.fields)
         ]
     )
