@@ -75,14 +75,13 @@ def cast_numeric(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPI
 def reject_quarantine(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """One row per invalid position of the topic: the first failed rule and the raw payload.
 
-    Positions are de-duplicated with a max over a struct per position, which
-    combines map-side, so a heavily redelivered partition does not land whole
-    in one task.
+    Copies of a position are identical, so positions are de-duplicated before
+    decoding; the de-duplication combines map-side, so a heavily redelivered
+    partition does not land whole in one task.
     """
-    bad = prepare(_feed(spark, tables_dir, topic)).where(F.col("reason").isNotNull())
-    return bad.groupBy(*POSITION).agg(F.max(F.struct("reason", "raw_value")).alias("r")).select(
-        *POSITION, F.col("r.reason").alias("reason"), F.col("r.raw_value").alias("raw_value")
-    )
+    positions = _feed(spark, tables_dir, topic).dropDuplicates(POSITION)
+    bad = prepare(positions).where(F.col("reason").isNotNull())
+    return bad.select(*POSITION, "reason", "raw_value")
 
 
 def replay_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

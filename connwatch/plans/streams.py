@@ -31,6 +31,16 @@ from connwatch.streaming.detector import Detector, score_messages
 
 DEFAULT_TOPIC = "netconn.v1"
 LANDING_BATCHES = 4
+
+# What a stream over the topic delivers: every envelope row of the topic, key and value as text.
+TOPIC_ENVELOPES_SQL = """
+SELECT topic, "partition", "offset", timestamp, timestampType, decode(key) AS key, decode(value) AS value
+FROM feed_messages WHERE topic = 'netconn.v1'
+"""
+
+RUNNING_OFFSETS_SQL = """
+SELECT topic, "partition", max("offset") AS max_offset FROM feed_messages WHERE topic = 'netconn.v1' GROUP BY 1, 2
+"""
 POSITION = ["topic", "partition", "offset"]
 
 
@@ -179,8 +189,8 @@ def score_batch(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
     root = model_root or new_work_dir(spark, "models")
     version = _bayes_version(spark, tables_dir, root)
     model = models.load_version(spark, root, version.version)
-    prepared = prepare(Tables(spark, tables_dir).feed_messages().where(F.col("topic") == topic))
-    valid = prepared.where(F.col("reason").isNull()).dropDuplicates(POSITION)
+    feed = Tables(spark, tables_dir).feed_messages().where(F.col("topic") == topic)
+    valid = prepare(feed.dropDuplicates(POSITION)).where(F.col("reason").isNull())
     return score_messages(model, valid, version.version).select(*score_columns())
 
 
@@ -198,7 +208,7 @@ def _scored_stream(spark: SparkSession, tables_dir: str, work: str, model_root:
     loaded: dict = {}
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        prepared = prepare(batch.where(F.col("topic") == topic))
+        prepared = prepare(batch.where(F.col("topic") == topic).dropDuplicates(POSITION))
         if prepared.isEmpty():
             return
         try:
@@ -211,7 +221,7 @@ def _scored_stream(spark: SparkSession, tables_dir: str, work: str, model_root:
             overwrite_partitions(entry, f"{work}/versions", ["batch_id"])
         if chosen not in loaded:
             loaded[chosen] = models.load_version(spark, model_root, chosen)
-        valid = prepared.where(F.col("reason").isNull()).dropDuplicates(POSITION)
+        valid = prepared.where(F.col("reason").isNull())
         scored = score_messages(loaded[chosen], valid, chosen).select(*score_columns())
         overwrite_partitions(scored.withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"])
 
