@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from connwatch.functions.scalars import filter_once
 from connwatch.operators import chisq
 from connwatch.operators.features import as_array, fit_encoding, string_index_table
+from connwatch.operators.parallel import spread
 from connwatch.operators.records import all_finite, clean_rows
 from connwatch.schema import CATEGORICAL, FEATURES, LABEL, NUMERIC
 from connwatch.sources import Tables
@@ -116,7 +117,7 @@ FEATURE_CARDINALITY_EXACT_SQL = " UNION ALL ".join(
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_rows(Tables(spark, tables_dir).conn_records())
+    return spread(clean_rows(Tables(spark, tables_dir).conn_records()))
 
 
 def string_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connwatch.operators import offsets
+from connwatch.operators.parallel import spread
 from connwatch.operators.messages import cast_numbers, decode, prepare
 from connwatch.schema import FEATURES, NUMERIC
 from connwatch.sources import Tables
@@ -57,7 +58,7 @@ FROM feed_messages WHERE topic = 'netconn.v1'
 
 def _feed(spark: SparkSession, tables_dir: str, topic: str | None) -> DataFrame:
     df = Tables(spark, tables_dir).feed_messages()
-    return df if topic is None else df.where(F.col("topic") == topic)
+    return spread(df if topic is None else df.where(F.col("topic") == topic))
 
 
 def decode_messages(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from connwatch.operators import models, offsets
+from connwatch.operators.parallel import spread
 from connwatch.operators.messages import decode, prepare
 from connwatch.plans import training
 from connwatch.plans.modelling import model_input
@@ -190,7 +191,7 @@ def score_batch(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
     version = _bayes_version(spark, tables_dir, root)
     model = models.load_version(spark, root, version.version)
     feed = Tables(spark, tables_dir).feed_messages().where(F.col("topic") == topic)
-    valid = prepare(feed.dropDuplicates(POSITION)).where(F.col("reason").isNull())
+    valid = prepare(spread(feed.dropDuplicates(POSITION))).where(F.col("reason").isNull())
     return score_messages(model, valid, version.version).select(*score_columns())
 
 

@@ -20,6 +20,7 @@ from connwatch.operators import chisq, models
 from connwatch.operators.features import encoding_pipeline, fit_encoding
 from connwatch.operators.keyed import resolve_latest
 from connwatch.operators.metrics import eval_metrics
+from connwatch.operators.parallel import spread
 from connwatch.operators.records import clean_rows, without_negatives
 from connwatch.operators.sampling import balance_classes
 from connwatch.schema import FEATURES, LABEL
@@ -38,7 +39,7 @@ def training_rows(store_rows: DataFrame, include_predictions: bool = False, no_n
     """Current clean rows of the keyed tables with ``label`` and ``side``."""
     current = resolve_latest(store_rows)
     sources = ["imported", "predicted"] if include_predictions else ["imported"]
-    rows = clean_rows(current.where(F.col("label_source").isin(*sources)))
+    rows = spread(clean_rows(current.where(F.col("label_source").isin(*sources))))
     if no_negative:
         rows = without_negatives(rows)
     return rows.select(
