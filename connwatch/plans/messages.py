@@ -85,6 +85,12 @@ def reject_quarantine(spark: SparkSession, tables_dir: str, topic: str = DEFAULT
     return bad.select(*POSITION, "reason", "raw_value")
 
 
+def rejects_by_reason(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Invalid positions per partition and reason: which sensors' partitions send bad messages."""
+    rejects = reject_quarantine(spark, tables_dir, topic)
+    return rejects.groupBy("topic", "partition", "reason").agg(F.count(F.lit(1)).alias("positions"))
+
+
 def replay_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per log position with how often it was delivered."""
     df = Tables(spark, tables_dir).feed_messages()

@@ -31,6 +31,7 @@ CASES = [
     (keyed_tables.routed_sink, keyed_tables.ROUTED_SINK_SQL),
     (keyed_tables.prediction_counts_by_version, keyed_tables.PREDICTION_COUNTS_BY_VERSION_SQL),
     (keyed_tables.import_rejects, keyed_tables.IMPORT_REJECTS_SQL),
+    (keyed_tables.attacks_by_day, keyed_tables.ATTACKS_BY_DAY_SQL),
     (modelling.naive_bayes, modelling.NAIVE_BAYES_SQL),
     (messages.replay_dedup, messages.REPLAY_DEDUP_SQL),
     (messages.max_offsets, messages.MAX_OFFSETS_SQL),
@@ -63,3 +64,11 @@ def test_query_matches_sql(spark, medium, query, sql):
 )
 def test_query_matches_sql_on_dirty_tables(spark, odd, query, sql):
     oracle.assert_same(query(spark, odd), odd, sql)
+
+
+def test_rejects_by_reason_counts_every_rejected_position(spark, medium):
+    per_reason = messages.rejects_by_reason(spark, medium)
+    total = per_reason.agg({"positions": "sum"}).first()[0]
+    assert total == messages.reject_quarantine(spark, medium).count()
+    assert {r.reason for r in per_reason.select("reason").distinct().collect()} <= {
+        "corrupt", "missing_id", "bad_number", "missing_category"}
