@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KMEANS_MAX_ITER = 30
+# Largest rows x centres product clustered exactly in one k-means (and per shard when sharding).
+EXACT_COST_BUDGET = 5_000_000
 
 
 def centroid_undersample(normal: DataFrame, k: int, seed: int = 42, features: str = "features") -> DataFrame:
@@ -101,11 +103,11 @@ def _kmeans_numpy(x: np.ndarray, k: int, seed: int, max_iter: int) -> tuple[np.n
         if it > 0 and np.array_equal(assign_new, assign):
             break
         assign = assign_new
-        sums = np.zeros_like(c)
-        np.add.at(sums, assign, x)
-        cnt = np.bincount(assign, minlength=c.shape[0]).astype(float)
-        nonempty = cnt > 0
-        c[nonempty] = sums[nonempty] / cnt[nonempty, None]
+        order = np.argsort(assign, kind="stable")
+        used, starts = np.unique(assign[order], return_index=True)
+        sums = np.add.reduceat(x[order], starts, axis=0)
+        counts = np.diff(np.append(starts, n)).astype(float)
+        c[used] = sums / counts[:, None]
     assign = np.argmin(sqdist(c), axis=1)
     return c, assign
 
@@ -123,7 +125,7 @@ def sharded_undersample(normal: DataFrame, k: int, shards: int | None = None, se
     )
     n_total = rows.count()
     if shards is None:
-        shards = max(4, math.ceil(n_total / 50_000))
+        shards = max(4, math.ceil(n_total / 50_000), shards_for(n_total, k))
     rows = rows.withColumn("shard", F.pmod(F.xxhash64(F.col("rid").cast("string")), F.lit(shards)).cast("int"))
     # Per-shard row counts: one small row per shard reaches the driver to split k.
     counts = {r["shard"]: r["n"] for r in rows.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -148,7 +150,9 @@ def sharded_undersample(normal: DataFrame, k: int, shards: int | None = None, se
             }
         )
 
-    out = rows.join(F.broadcast(share_df), "shard").groupBy("shard").applyInPandas(
+    # One task per shard: an explicit range repartition keeps adaptive execution
+    # from merging the (small) shards into one task that would cluster them in turn.
+    out = rows.join(F.broadcast(share_df), "shard").repartitionByRange(shards, "shard").groupBy("shard").applyInPandas(
         cluster, "shard int, local_id int, features array<double>, members bigint"
     )
     # Ids are unique without a global ranking: shard * (largest share) + position in the shard.
@@ -162,6 +166,15 @@ def sharded_undersample(normal: DataFrame, k: int, shards: int | None = None, se
     )
 
 
+def shards_for(rows: int, k: int, budget: int = EXACT_COST_BUDGET) -> int:
+    """Shards needed so that each shard's rows x centres stays within ``budget``.
+
+    With S shards each holds about rows / S rows and k / S centres, so the
+    per-shard cost is rows x k / S^2.
+    """
+    return max(1, math.ceil(math.sqrt(rows * k / budget)))
+
+
 def balance_classes(train: DataFrame, k: int | None = None, method: str = "exact", seed: int = 42,
                     label: str = "label", features: str = "features", id_col: str = "record_id",
                     shards: int | None = None) -> DataFrame:
@@ -170,7 +183,9 @@ def balance_classes(train: DataFrame, k: int | None = None, method: str = "exact
     k defaults to the number of attack rows. If there are no attack rows, or
     normal rows are not the majority, ``train`` is returned unchanged. The
     output has ``id_col`` (null for centres), ``label`` and ``features``
-    (a vector). ``method`` is "exact" (MLlib k-means) or "sharded".
+    (a vector). ``method`` is "exact" (MLlib k-means), "sharded", or "auto":
+    exact while normal rows x k fits ``EXACT_COST_BUDGET``, else sharded with
+    enough shards to keep each within it.
     """
     counts = {
         r["is_attack"]: r["n"]
@@ -182,6 +197,11 @@ def balance_classes(train: DataFrame, k: int | None = None, method: str = "exact
         return train.select(*cols)
     k = attacks if k is None else k
     normal = train.where(F.col(label) == 0)
+    if method == "auto":
+        if normals * k <= EXACT_COST_BUDGET:
+            method = "exact"
+        else:
+            method, shards = "sharded", shards or shards_for(normals, k)
     if method == "sharded":
         centres = sharded_undersample(normal, k, shards, seed, id_col, features)
     else:
