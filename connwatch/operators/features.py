@@ -2,7 +2,7 @@
 
 The encoding is an MLlib ``Pipeline``: one multi-column ``StringIndexer``
 (most frequent value first, ties by value), an optional ``OneHotEncoder``
-(the last index is the all-zero reference) and a ``VectorAssembler`` that
+(the last index is the all-zero baseline) and a ``VectorAssembler`` that
 lays slots out in the declared feature order, whatever order the caller
 names columns in. Fitting counts values with one distributed aggregate; only
 the vocabularies, which the fitted model holds anyway, reach the driver.

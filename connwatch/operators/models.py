@@ -28,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 from connwatch.operators.features import encoding_pipeline
 
-# The reference forest: 20 trees, depth 5, Gini impurity, up to 700 bins per feature.
+# The attack forest: 20 trees, depth 5, Gini impurity, up to 700 bins per feature.
 FOREST_PARAMS = dict(numTrees=20, maxDepth=5, impurity="gini", maxBins=700)
 # Multinomial naive Bayes with add-one smoothing.
 BAYES_PARAMS = dict(modelType="multinomial", smoothing=1.0)

@@ -17,11 +17,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "connwatch", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the jobs expect: UTC, adaptive execution, no UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -36,20 +38,20 @@ def build_session(app_name: str = "connwatch", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and staged tables of this session."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and staged tables of this session.
+
+    ``spark.checkpoint.dir`` is fixed when the session starts; a local session
+    started without it gets a temporary folder through the context's
+    checkpoint directory, which can be set at run time.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by the cluster before running jobs"
             )
-        root = tempfile.mkdtemp(prefix="connwatch-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="connwatch-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -24,7 +24,7 @@ def spark():
 
     session = build_session("connwatch-tests", master="local[4]", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="connwatch-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="connwatch-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -96,7 +96,7 @@ def test_chi_square_matches_mllib(spark, small):
             assert mine.p_value == pytest.approx(r.pValue, rel=1e-6, abs=1e-12)
 
 
-def test_upper_tail_reference_values():
+def test_upper_tail_known_values():
     assert chisq.chi_square_upper_tail(3.841458820694124, 1) == pytest.approx(0.05, rel=1e-9)
     assert chisq.chi_square_upper_tail(18.307038053275146, 10) == pytest.approx(0.05, rel=1e-9)
     assert chisq.chi_square_upper_tail(0.0, 5) == 1.0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-import oracle
+import sql_check
 from connwatch.plans import encoding, keyed_tables, labelled, messages, modelling, streams
 
 CASES = [
@@ -44,7 +44,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_sql(spark, medium, query, sql):
-    oracle.assert_same(query(spark, medium), medium, sql)
+    sql_check.assert_same(query(spark, medium), medium, sql)
 
 
 @pytest.mark.parametrize(
@@ -63,7 +63,7 @@ def test_query_matches_sql(spark, medium, query, sql):
          "replay_dedup", "starting_offsets"],
 )
 def test_query_matches_sql_on_dirty_tables(spark, odd, query, sql):
-    oracle.assert_same(query(spark, odd), odd, sql)
+    sql_check.assert_same(query(spark, odd), odd, sql)
 
 
 def test_rejects_by_reason_counts_every_rejected_position(spark, medium):
