@@ -152,10 +152,10 @@ def chi_square_scores(df: DataFrame, encoding: Encoding, label: str = "label") -
     sources = encoding.slot_sources()
     numeric = [(s, c) for s, c, v in sources if v is None and c not in CATEGORICAL]
     onehot = [(s, c, v) for s, c, v in sources if v is not None]
-    label_totals = df.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("C")).cache()
-    # Two scalars, the row and label counts, from the per-label table.
-    totals = label_totals.agg(F.sum("C").alias("N"), F.count(F.lit(1)).alias("labels")).first()
-    n_total, n_labels = int(totals["N"] or 0), int(totals["labels"])
+    # Rows per label: one small row per class, built once and reused by every part.
+    per_label = df.groupBy(F.col(label).cast("double").alias("label")).agg(F.count(F.lit(1)).alias("C")).collect()
+    label_totals = spark.createDataFrame([(r["label"], r["C"]) for r in per_label], "label double, C bigint")
+    n_total, n_labels = sum(r["C"] for r in per_label), len(per_label)
 
     parts = []
     if numeric:

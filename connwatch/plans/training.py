@@ -59,7 +59,10 @@ def fit_version(train: DataFrame, algorithm: str, balance: str | None = None,
     if balance:
         vectors = balance_classes(vectors, method=balance, seed=seed).cache()
     clf = models.fit_on_vectors(vectors, algorithm, seed, params)
-    return PipelineModel(stages=list(enc.stages) + list(clf.stages)), vectors.count()
+    fitted_rows = vectors.count()
+    if balance:
+        vectors.unpersist()
+    return PipelineModel(stages=list(enc.stages) + list(clf.stages)), fitted_rows
 
 
 def train_and_publish(spark: SparkSession, rows: DataFrame, algorithm: str, model_root: str,
@@ -127,7 +130,7 @@ def retrain_job(spark: SparkSession, tables_dir: str, include_predictions: bool
     it uses until it picks up the new one between micro-batches.
     """
     root = model_root or new_work_dir(spark, "models")
-    rows = training_rows(Tables(spark, tables_dir).record_log(), include_predictions).cache()
+    rows = training_rows(Tables(spark, tables_dir).record_log(), include_predictions)
     train_and_publish(spark, rows, algorithm, root)
     return (
         rows.where(F.col("side") == "train")
@@ -144,7 +147,10 @@ def selection_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     ).cache()
     enc = fit_encoding(rows, one_hot=True, unseen="error")
     scores = chisq.chi_square_scores(rows, enc, "label")
-    ranked = chisq.rank_slots(scores, k)
-    return ranked.join(enc.slot_table(spark), "slot").select(
+    ranked = chisq.rank_slots(scores, k).join(enc.slot_table(spark), "slot").select(
         "rank", "slot", "name", "statistic", "degrees_of_freedom", "p_value"
     )
+    # The report is k rows; it is computed now so the cached input can be released.
+    report = spark.createDataFrame(ranked.collect(), ranked.schema)
+    rows.unpersist()
+    return report
