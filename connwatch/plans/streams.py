@@ -175,9 +175,13 @@ def debug_sink(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
 
 def _bayes_version(spark: SparkSession, tables_dir: str, model_root: str) -> models.PublishedVersion:
     """Fit naive Bayes on the export's training side and publish it as a version."""
+    return _fit_bayes(spark, tables_dir, model_root)[0]
+
+
+def _fit_bayes(spark: SparkSession, tables_dir: str, model_root: str):
     rows = model_input(spark, tables_dir, no_negative=True)
     model = models.fit_model(rows.where(F.col("side") == "train"), "naive_bayes")
-    return models.publish(spark, model, model_root, "naive_bayes")
+    return models.publish(spark, model, model_root, "naive_bayes"), model
 
 
 def score_columns() -> list:
@@ -188,8 +192,8 @@ def score_batch(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
                 model_root: str | None = None) -> DataFrame:
     """Score every valid message position of the topic with a naive Bayes version, as a batch."""
     root = model_root or new_work_dir(spark, "models")
-    version = _bayes_version(spark, tables_dir, root)
-    model = models.load_version(spark, root, version.version)
+    # The model just published is scored from memory; it is the saved version.
+    version, model = _fit_bayes(spark, tables_dir, root)
     feed = Tables(spark, tables_dir).feed_messages().where(F.col("topic") == topic)
     valid = prepare(spread(feed.dropDuplicates(POSITION))).where(F.col("reason").isNull())
     return score_messages(model, valid, version.version).select(*score_columns())
