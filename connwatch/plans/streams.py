@@ -29,6 +29,7 @@ from connwatch.sources import Tables
 from connwatch.sources.store import overwrite_partitions
 from connwatch.sources.stream import read_envelope_stream, stage_landing
 from connwatch.streaming.detector import Detector, score_messages
+from connwatch.streaming.sinks import console_sink, file_sink, latest_updates, running_max_offsets, run_until_drained
 
 DEFAULT_TOPIC = "netconn.v1"
 LANDING_BATCHES = 4
@@ -51,14 +52,6 @@ def envelope_text() -> list:
             F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")]
 
 
-def _finish(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to drain what has arrived, and surface its failure."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
-    return query
-
-
 def _landing(spark: SparkSession, tables_dir: str, work: str, only: range | None = None,
              batches: int = LANDING_BATCHES) -> str:
     path = f"{work}/landing"
@@ -71,10 +64,7 @@ def _envelopes(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _file_sink(stream: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
-    return _finish(
-        stream.writeStream.queryName(name).format("parquet").option("path", path)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    return run_until_drained(file_sink(stream, path, checkpoint, name))
 
 
 # ------------------------------------------------------------------ envelope streams
@@ -138,23 +128,10 @@ def running_offsets(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_T
     """
     work = new_work_dir(spark, "running-offsets")
     landing = _landing(spark, tables_dir, work)
-    agg = _envelopes(spark, landing).where(F.col("topic") == topic).groupBy("topic", "partition").agg(
-        F.max("offset").alias("max_offset")
-    )
     updates = f"{work}/updates"
-
-    def keep_updates(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), updates, ["batch_id"])
-
-    _finish(
-        agg.writeStream.queryName("running_offsets").outputMode("update")
-        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
-        .foreachBatch(keep_updates).start()
-    )
-    history = spark.read.parquet(updates)
-    return history.groupBy("topic", "partition").agg(
-        F.max_by("max_offset", "batch_id").alias("max_offset")
-    )
+    stream = _envelopes(spark, landing).where(F.col("topic") == topic)
+    run_until_drained(running_max_offsets(stream, updates, f"{work}/checkpoint"))
+    return latest_updates(spark.read.parquet(updates))
 
 
 def debug_sink(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, rows: int = 100) -> DataFrame:
@@ -162,11 +139,7 @@ def debug_sink(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
     work = new_work_dir(spark, "debug")
     landing = _landing(spark, tables_dir, work)
     stream = _envelopes(spark, landing).where(F.col("topic") == topic).select(*envelope_text())
-    query = _finish(
-        stream.writeStream.queryName("debug_view").format("console").option("numRows", str(rows))
-        .option("truncate", "false").option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
+    query = run_until_drained(console_sink(stream, f"{work}/checkpoint", rows=rows))
     progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
     return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint")
 
@@ -233,7 +206,7 @@ def _scored_stream(spark: SparkSession, tables_dir: str, work: str, model_root:
     for i, phase in enumerate(phases):
         stage_landing(feed, landing, LANDING_BATCHES, phase)
         stream = _envelopes(spark, landing)
-        _finish(
+        run_until_drained(
             stream.writeStream.queryName("message_scorer").option("checkpointLocation", f"{work}/checkpoint")
             .trigger(availableNow=True).foreachBatch(run_batch).start()
         )
@@ -304,7 +277,7 @@ def run_detection(spark: SparkSession, tables_dir: str, work: str, phases: list[
     for i, phase in enumerate(phases):
         stage_landing(feed, landing, LANDING_BATCHES, phase)
         checkpoint = f"{work}/checkpoint-{i}" if lose_checkpoint else f"{work}/checkpoint"
-        _finish(det.start(_envelopes(spark, landing), checkpoint))
+        run_until_drained(det.start(_envelopes(spark, landing), checkpoint))
     return det
 
 
