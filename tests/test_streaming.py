@@ -80,3 +80,23 @@ def test_model_refresh_laws(spark, small):
     feed = Tables(spark, small).feed_messages().where(F.col("topic") == "netconn.v1")
     valid = prepare(feed).where("reason IS NULL").select("topic", "partition", "offset").distinct().count()
     assert sum(r.records for r in out) == valid
+
+
+def test_running_offsets_never_decrease(spark, small, work):
+    from connwatch.sources.stream import read_envelope_stream, stage_landing
+    from connwatch.streaming.sinks import latest_updates, run_until_drained, running_max_offsets
+
+    feed = Tables(spark, small).feed_messages()
+    stage_landing(feed, f"{work}/landing", 4)
+    stream = read_envelope_stream(spark, f"{work}/landing", max_files_per_trigger=1)
+    run_until_drained(running_max_offsets(stream, f"{work}/updates", f"{work}/checkpoint"))
+    history = spark.read.parquet(f"{work}/updates").orderBy("batch_id").collect()
+    assert len({r.batch_id for r in history}) > 1
+    seen = {}
+    for r in history:
+        key = (r.topic, r.partition)
+        assert r.max_offset >= seen.get(key, -1)
+        seen[key] = r.max_offset
+    final = {(r.topic, r.partition): r.max_offset for r in latest_updates(spark.read.parquet(f"{work}/updates")).collect()}
+    top = {(r.topic, r.partition): r.max_offset for r in messages.max_offsets(spark, small).collect()}
+    assert final == top
