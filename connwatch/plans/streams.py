@@ -189,8 +189,9 @@ def _scored_stream(spark: SparkSession, tables_dir: str, work: str, model_root:
         prepared = prepare(batch.where(F.col("topic") == topic).dropDuplicates(POSITION))
         if prepared.isEmpty():
             return
+        # Only this batch's own version folder is read; a retried batch finds it.
         try:
-            used = spark.read.parquet(f"{work}/versions").where(F.col("batch_id") == batch_id).first()
+            used = spark.read.parquet(f"{work}/versions/batch_id={batch_id}").first()
         except AnalysisException:
             used = None
         chosen = used["model_version"] if used else (version or models.latest_version(spark, model_root).version)
