@@ -101,7 +101,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     first = F.when(F.col("page_id") != F.col("first"), F.col("first"))
     records = pages.join(shared, "digest", "left").withColumn("first", first).select(
         "page_id", "url", F.when(F.col("first").isNull(), F.col("html")).alias("html"), "length", "digest", "first")
-    frames = records.hint("rebalance").mapInArrow(partial(_frames, train_dictionary(pages), date), "frame binary")
+    frames = records.mapInArrow(partial(_frames, train_dictionary(pages), date), "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(path)
 
 
