@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from connwatch.llm.components import connected_components
-from connwatch.llm.tables import staged, with_computed
+from connwatch.llm.tables import FILTER_FIRST, settings, staged, with_computed
 from connwatch.llm.words import mix, shingle_sets
 
 ORDERS = 32
@@ -119,9 +119,11 @@ def near_copies(docs: DataFrame, percent: int = 75, shingle: int = 5) -> DataFra
     pairs = candidate_pairs(texts).join(one, "a").join(two, "b").select("a", "b", "signature_a", "signature_b")
     pairs = staged(pairs.mapInArrow(partial(_alike, percent / 100 - SLACK), "a long, b long"), "pairs")
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = staged(with_computed(docs.join(ends, "doc_id", "left_semi"), "text", partial(_sets, shingle),
-                                [T.StructField("set", T.BinaryType())], ["doc_id"]), "sets")
+    ends = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(
+        F.count("*").alias("partners")), "ends").where("partners > 0")
+    with settings(docs.sparkSession, FILTER_FIRST):
+        sets = staged(with_computed(docs.join(ends, "doc_id", "left_semi"), "text", partial(_sets, shingle),
+                                    [T.StructField("set", T.BinaryType())], ["doc_id"]), "sets")
     one, two = (sets.select(F.col("doc_id").alias(end), F.col("set").alias(f"set_{end}")) for end in "ab")
     links = pairs.join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b").mapInArrow(
         partial(_confirmed, percent), "a long, b long")
