@@ -47,8 +47,9 @@ def train_dictionary(pages: DataFrame) -> bytes:
 
     It changes the size of the archives only, never what they hold.
     """
-    rows = (pages.where("length(html) > 0").orderBy(F.xxhash64("page_id", "html")).limit(SAMPLES)
-            .select(F.substring("html", 1, SAMPLE_CHARS)).collect())
+    picked = pages.where("length > 0").select("page_id").orderBy(F.xxhash64("page_id")).limit(SAMPLES).distinct()
+    rows = pages.where("length > 0").join(F.broadcast(picked), "page_id").select(
+        F.substring("html", 1, SAMPLE_CHARS)).limit(SAMPLES).collect()
     samples = [html.encode() for html, in rows]
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, samples)) // 8), samples).as_bytes()
