@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A plain decimal or scientific number with an optional sign, or NaN / [+-]Infinity in any case.
-NUMBER_PATTERN = r"(?i)^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|[+-]?infinity|nan)$"
+# A plain decimal or scientific number with an optional sign, or NaN / [-]Infinity in any case.
+NUMBER_PATTERN = r"(?i)^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|-?infinity|nan)$"
 # The white-space characters trimmed from both ends of message text.
 SPACE_CHARS = " \t\n\r\f\u000b"
 # An ISO-8601 date-time; the zone part is optional.
@@ -30,9 +30,9 @@ def parse_number(text: Column) -> Column:
     """Read message text as a double, never failing.
 
     Surrounding white space is ignored. A decimal or scientific number with an
-    optional sign is read as such; ``NaN`` and ``[+-]Infinity`` in any case
+    optional sign is read as such; ``NaN`` and ``[-]Infinity`` in any case
     give NaN and the infinities. Anything else (empty text, ``x``, ``n/a``,
-    ``1,5``, ``1.5d``, ``inf``) is null.
+    ``1,5``, ``1.5d``, ``inf``, ``+Infinity``) is null.
     """
     t = strip_space(text)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
@@ -58,7 +58,7 @@ def hash_bucket(text: Column, seed: int = 42, buckets: int = 100) -> Column:
 
 def split_side(text: Column, seed: int = 42, train_fraction: float = 0.7) -> Column:
     """'train' or 'test' by a seeded hash of an id, the same on every run and partitioning."""
-    return F.when(hash_bucket(text, seed) < F.lit(round(100 * train_fraction)), "train").otherwise("test")
+    return F.when(hash_bucket(text, seed) < F.lit(round(100 * train_fraction, 9)), "train").otherwise("test")
 
 
 def stable_id(*parts: Column) -> Column:

@@ -49,6 +49,8 @@ def _upper_gamma_q(a: float, x: float) -> float:
             total += term
             if abs(term) < abs(total) * 1e-16:
                 break
+        else:
+            raise ArithmeticError(f"the upper tail of {2 * x} with {2 * a} degrees of freedom doesn't converge")
         return max(0.0, 1.0 - total * math.exp(log_pref))
     tiny = 1e-300
     b = x + 1.0 - a
@@ -67,8 +69,10 @@ def _upper_gamma_q(a: float, x: float) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) <= 2.3e-16:
             break
+    else:
+        raise ArithmeticError(f"the upper tail of {2 * x} with {2 * a} degrees of freedom doesn't converge")
     return math.exp(log_pref) * h
 
 
@@ -99,12 +103,10 @@ def _numeric_ratios(df: DataFrame, numeric: list[tuple[int, str]], label: str,
     cells = stacked.groupBy(
         F.col("cell.slot").alias("slot"), F.col("cell.value").alias("value"), "label"
     ).agg(F.count(F.lit(1)).alias("n"))
-    row_tot = cells.groupBy("slot", "value").agg(F.sum("n").alias("R"))
-    joined = cells.join(row_tot, ["slot", "value"]).join(F.broadcast(label_totals), "label")
-    return joined.groupBy("slot").agg(
-        F.sum(F.col("n") * F.col("n") / (F.col("R") * F.col("C"))).alias("ratio"),
-        F.countDistinct("value").alias("values"),
+    per_value = cells.join(F.broadcast(label_totals), "label").groupBy("slot", "value").agg(
+        F.sum("n").alias("R"), F.sum(F.col("n") * F.col("n") / F.col("C")).alias("S")
     )
+    return per_value.groupBy("slot").agg(F.sum(F.col("S") / F.col("R")).alias("ratio"), F.count("*").alias("values"))
 
 
 def _onehot_ratios(df: DataFrame, onehot: list[tuple[int, str, str]], label: str,
@@ -128,7 +130,7 @@ def _onehot_ratios(df: DataFrame, onehot: list[tuple[int, str, str]], label: str
         .agg(F.count(F.lit(1)).alias("n1"))
     )
     slots = spark.createDataFrame(onehot, "slot int, column string, category string")
-    ones = cat_counts.join(F.broadcast(slots), ["column", "category"]).join(F.broadcast(label_totals), "label")
+    ones = cat_counts.join(slots, ["column", "category"]).join(F.broadcast(label_totals), "label")
     per_slot = ones.groupBy("slot").agg(
         F.sum("n1").alias("R1"), F.sum(F.col("n1") * F.col("n1") / F.col("C")).alias("S")
     ).withColumn("N", F.lit(n_total))

@@ -22,8 +22,9 @@ from connwatch.functions.scalars import compute_once, parse_event_time, parse_nu
 from connwatch.operators.records import all_finite
 from connwatch.schema import CATEGORICAL, MESSAGE_SCHEMA, NUMERIC
 
-CORRUPT_FIELD = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+# A payload is read as the only element of an array, so that text after the object makes it corrupt.
+_PARSE_SCHEMA = T.ArrayType(MESSAGE_SCHEMA)
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def payload_text(value: Column) -> Column:
@@ -37,18 +38,12 @@ def decode(envelopes: DataFrame, value: str = "value", keep_raw: bool = False) -
     With ``keep_raw`` the payload text is kept as ``raw_value``.
     """
     text = payload_text(F.col(value))
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-    df = compute_once(envelopes, F.struct(text.alias("_text"), F.from_json(text, _PARSE_SCHEMA, opts).alias("_m")))
-    corrupt = (
-        F.col("_text").isNull()
-        | (F.length(strip_space(F.col("_text"))) == 0)
-        | F.col("_m").isNull()
-        | F.col(f"_m.{CORRUPT_FIELD}").isNotNull()
-    )
-    df = df.withColumn("is_corrupt", corrupt)
-    fields = [
-        F.when(~F.col("is_corrupt"), F.col(f"_m.{f.name}")).alias(f.name) for f in MESSAGE_SCHEMA.fields
-    ]
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    braced = F.startswith(strip_space(text), F.lit("{")) & F.endswith(strip_space(text), F.lit("}"))
+    df = compute_once(envelopes, F.struct(text.alias("_text"), braced.alias("_braced"), parsed.alias("_all")))
+    one = F.when(F.col("_braced") & (F.size("_all") == 1), F.element_at("_all", 1))
+    df = df.withColumn("_m", one).withColumn("is_corrupt", F.col("_m").isNull())
+    fields = [F.col(f"_m.{f.name}").alias(f.name) for f in MESSAGE_SCHEMA.fields]
     keep = [c for c in envelopes.columns if c not in (value,)]
     raw = [F.col("_text").alias("raw_value")] if keep_raw else []
     out = df.select(*keep, *raw, "is_corrupt", *fields)

@@ -2,21 +2,20 @@
 
 A table stored in few files scans as few tasks: a Parquet row group is the
 smallest split. When the per-row work that follows is CPU-heavy (JSON and
-number parsing, model fitting and scoring), the rows are first dealt
-round-robin over the cluster's default parallelism. A large table already
-scans as many tasks, and then nothing changes.
+number parsing, model fitting and scoring), the rows of such a table are first
+dealt round-robin over a fixed number of tasks. The number doesn't depend on the
+cluster, so a forest, whose samples follow the partitions, is the same on any.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+TASKS = 16
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``df`` with at least ``partitions`` (default: the default parallelism) tasks."""
-    if df.isStreaming:
-        return df
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+
+def spread(df: DataFrame, tasks: int = TASKS) -> DataFrame:
+    """``df`` in ``tasks`` tasks if it comes from fewer files than that; nothing runs to find out."""
+    if df.isStreaming or len(df.inputFiles()) >= tasks:
         return df
-    return df.repartition(target)
+    return df.repartition(tasks)

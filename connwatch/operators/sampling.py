@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KMEANS_MAX_ITER = 30
-# Largest rows x centres product clustered exactly in one k-means (and per shard when sharding).
-EXACT_COST_BUDGET = 5_000_000
+# Rows x centres that a shard should stay within.
+SHARD_COST = 5_000_000
 
 
 def centroid_undersample(normal: DataFrame, k: int, seed: int = 42, features: str = "features") -> DataFrame:
@@ -46,19 +46,21 @@ def centroid_undersample(normal: DataFrame, k: int, seed: int = 42, features: st
         ).where(F.col("features").isNotNull())
     # Random initial centres: k-means|| can hand back fewer than k candidates
     # when k is close to the number of rows, and k here is the attack count.
-    model = KMeans(k=k, maxIter=KMEANS_MAX_ITER, seed=seed, featuresCol=features,
-                   distanceMeasure="euclidean", initMode="random").fit(normal.select(features))
+    # Equal rows count by weight, so that no two centres start at the same point.
+    points = normal.groupBy(vector_to_array(features).alias("point")).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    model = KMeans(k=k, maxIter=KMEANS_MAX_ITER, seed=seed, featuresCol=features, weightCol="weight",
+                   distanceMeasure="euclidean", initMode="random").fit(points.select(array_to_vector("point").alias(features), "weight"))
     # The fitted centres are part of the model (at most k vectors); they go back out as rows.
     rows = [(i, [float(x) for x in c], 0.0) for i, c in enumerate(model.clusterCenters())]
     return spark.createDataFrame(rows, schema)
 
 
 def _shard_shares(counts: dict[int, int], k: int) -> dict[int, int]:
-    """Split k over shards in proportion to their rows, by largest remainder."""
+    """Split k over shards in proportion to their rows, by largest remainder; one centre each at least."""
     total = sum(counts.values())
     if total == 0:
         return {s: 0 for s in counts}
-    exact = {s: k * n / total for s, n in counts.items()}
+    exact = {s: 1 + (k - len(counts)) * n / total for s, n in counts.items()}
     shares = {s: min(counts[s], int(math.floor(v))) for s, v in exact.items()}
     left = k - sum(shares.values())
     order = sorted(counts, key=lambda s: (-(exact[s] - math.floor(exact[s])), s))
@@ -124,8 +126,11 @@ def sharded_undersample(normal: DataFrame, k: int, shards: int | None = None, se
         F.col(id_col).alias("rid"), vector_to_array(F.col(features)).alias("x")
     )
     n_total = rows.count()
+    if k <= 0 or n_total == 0:
+        return spark.createDataFrame([], "centroid_id int, shard int, features array<double>, label double, members bigint")
     if shards is None:
         shards = max(4, math.ceil(n_total / 50_000), shards_for(n_total, k))
+    shards = min(shards, k)  # every shard keeps its rows in at least one centre
     rows = rows.withColumn("shard", F.pmod(F.xxhash64(F.col("rid").cast("string")), F.lit(shards)).cast("int"))
     # Per-shard row counts: one small row per shard reaches the driver to split k.
     counts = {r["shard"]: r["n"] for r in rows.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -135,8 +140,6 @@ def sharded_undersample(normal: DataFrame, k: int, shards: int | None = None, se
     def cluster(pdf: pd.DataFrame) -> pd.DataFrame:
         shard = int(pdf["shard"].iloc[0])
         kk = int(pdf["k"].iloc[0])
-        if kk <= 0:
-            return pd.DataFrame({"shard": [], "local_id": [], "features": [], "members": []})
         x = np.vstack(pdf["x"].to_numpy()).astype(float)
         centres, assign = _kmeans_numpy(x, kk, seed + shard, KMEANS_MAX_ITER)
         members = np.bincount(assign, minlength=centres.shape[0])
@@ -166,7 +169,7 @@ def sharded_undersample(normal: DataFrame, k: int, shards: int | None = None, se
     )
 
 
-def shards_for(rows: int, k: int, budget: int = EXACT_COST_BUDGET) -> int:
+def shards_for(rows: int, k: int, budget: int = SHARD_COST) -> int:
     """Shards needed so that each shard's rows x centres stays within ``budget``.
 
     With S shards each holds about rows / S rows and k / S centres, so the
@@ -183,9 +186,8 @@ def balance_classes(train: DataFrame, k: int | None = None, method: str = "exact
     k defaults to the number of attack rows. If there are no attack rows, or
     normal rows are not the majority, ``train`` is returned unchanged. The
     output has ``id_col`` (null for centres), ``label`` and ``features``
-    (a vector). ``method`` is "exact" (MLlib k-means), "sharded", or "auto":
-    exact while normal rows x k fits ``EXACT_COST_BUDGET``, else sharded with
-    enough shards to keep each within it.
+    (a vector). ``method`` is "exact" (one MLlib k-means, whose cost grows with
+    rows x k) or "sharded", which suits any size.
     """
     counts = {
         r["is_attack"]: r["n"]
@@ -197,11 +199,6 @@ def balance_classes(train: DataFrame, k: int | None = None, method: str = "exact
         return train.select(*cols)
     k = attacks if k is None else k
     normal = train.where(F.col(label) == 0)
-    if method == "auto":
-        if normals * k <= EXACT_COST_BUDGET:
-            method = "exact"
-        else:
-            method, shards = "sharded", shards or shards_for(normals, k)
     if method == "sharded":
         centres = sharded_undersample(normal, k, shards, seed, id_col, features)
     else:
