@@ -305,23 +305,38 @@ def offset_ledger(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
     return det.ledger().select("topic", "partition", "next_offset", "committed_at")
 
 
+def detection_alerts(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The alerts table that a detection run over the whole feed leaves: one row per position scored as an attack."""
+    work = new_work_dir(spark, "detection-alerts")
+    return run_detection(spark, tables_dir, work, [range(LANDING_BATCHES)], topic=topic).alerts()
+
+
+def detection_rejects(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The rejects table that a detection run over the whole feed leaves: one row per invalid position."""
+    work = new_work_dir(spark, "detection-rejects")
+    return run_detection(spark, tables_dir, work, [range(LANDING_BATCHES)], topic=topic).rejected()
+
+
 def detection_backfill(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
-                       start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+                       start: dt.datetime | None = None, end: dt.datetime | None = None,
+                       version: str | None = None, work: str | None = None) -> DataFrame:
     """Re-detect stored envelopes with envelope time in [start, end) as one batch.
 
-    The batch goes through the detector's own batch step, so the rows,
-    rejects, alerts and ledger are those the stream would write; running it
-    twice rewrites the same ``write_id`` and changes nothing.
+    The batch goes through the detector's own batch step, so the rows, rejects
+    and alerts are those the stream would write; the stream's ledger stays as it
+    is. ``work`` is the folder of an earlier run whose store and models are used,
+    ``version`` one of its models; by default a new forest is trained. A write is
+    named by version, topic and range, so that running it twice changes nothing.
     """
-    work = new_work_dir(spark, "backfill")
-    version = _train_forest(spark, tables_dir, work)
+    work = work or new_work_dir(spark, "backfill")
+    version = version or _train_forest(spark, tables_dir, work)
     det = _detector(spark, tables_dir, work, version, topic)
     feed = Tables(spark, tables_dir).feed_messages()
     if start is not None:
         feed = feed.where(F.col("timestamp") >= F.lit(start))
     if end is not None:
         feed = feed.where(F.col("timestamp") < F.lit(end))
-    det.process_batch(feed, f"backfill-{version}")
+    det.process_batch(feed, f"backfill-{version}-{topic}-{start}-{end}", commit_offsets=False)
     rows = det.detected()
     lo = F.unix_micros(F.lit(start).cast("timestamp")) if start is not None else None
     if start is not None or end is not None:

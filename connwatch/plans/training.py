@@ -100,7 +100,7 @@ def training_job(spark: SparkSession, tables_dir: str, model_root: str | None =
 
 
 def training_job_balanced(spark: SparkSession, tables_dir: str, model_root: str | None = None,
-                          method: str = "auto") -> DataFrame:
+                          method: str = "sharded") -> DataFrame:
     """The forest trained after centroid undersampling of the normal training rows."""
     return _job(spark, tables_dir, "random_forest", balance=method, model_root=model_root)
 
@@ -111,7 +111,7 @@ def training_job_naive_bayes(spark: SparkSession, tables_dir: str, model_root: s
 
 
 def training_job_naive_bayes_balanced(spark: SparkSession, tables_dir: str, model_root: str | None = None,
-                                      method: str = "auto") -> DataFrame:
+                                      method: str = "sharded") -> DataFrame:
     """Naive Bayes trained after centroid undersampling."""
     return _job(spark, tables_dir, "naive_bayes", balance=method, no_negative=True, model_root=model_root)
 

@@ -2,23 +2,26 @@
 
 Layout under the store root::
 
-    log/write_id=<id>/table_name=<normal|anomaly>/part-*.parquet
-    rejects/write_id=<id>/part-*.parquet
-    alerts/write_id=<id>/part-*.parquet
-    ledger/write_id=<id>/part-*.parquet
+    log/attempt=<attempt>/table_name=<normal|anomaly>/part-*.parquet
+    rejects|alerts|ledger/attempt=<attempt>/part-*.parquet
+    commits/part-*.parquet                 (write_id, attempt, committed_at)
     snapshots/<snapshot>/table_name=<normal|anomaly>/part-*.parquet
-    snapshot_index/part-*.parquet          (snapshot, upto_written_at, created_at)
-
-Every write (one import, one micro-batch) owns its ``write_id`` folders and
-overwrites them with dynamic partition overwrite, so repeating a write (an
-import rerun, a replayed micro-batch, a retried task) replaces exactly its
-own rows. Nothing is updated in place; the current rows are resolved at
-read time (latest ``write_seq`` per key, see ``operators.keyed``).
-
-Compaction writes the resolved rows of everything written up to a point as
-a new snapshot folder and only then appends the snapshot to the index.
-Readers take the newest indexed snapshot plus the log rows written after
-its point, so they see the old state or the new one, never a mix.
+    snapshot_writes/<snapshot>/            (write_id, attempt) that the snapshot holds
+    snapshot_index/part-*.parquet          (snapshot, created_at)
+
+A write (one import file, one micro-batch) has a ``write_id``. One call of
+``write`` may carry several; all their rows go to the folder of one attempt, and
+only then are the writes committed. Readers take each write's latest committed
+attempt, so repeating a write (an import of a corrected file, a replayed
+micro-batch) replaces all of its rows, and an attempt that broke off is never
+seen. Nothing is updated in place; the current rows are resolved at read time
+(latest ``write_seq`` per key, see ``operators.keyed``).
+
+Compaction writes the resolved rows of the writes committed when it starts as a
+new snapshot, with a list of those writes, and only then adds it to the index.
+Readers take the newest snapshot, without rows whose write was repeated since,
+and the writes that aren't in it. If there are none, the snapshot is the current
+state as it stands.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ from connwatch.schema import STORE_KEY
 
 # Latest write per key: source time, then log position, then the time of the write.
 ORDER = ["write_seq", "src_partition", "src_offset", "written_at"]
+WRITE = ["write_id", "attempt"]
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -44,6 +48,11 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _stamp() -> str:
+    """A name that sorts by time."""
+    return f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:6]}"
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` replacing only the partitions it contains (dynamic overwrite)."""
     (
@@ -62,94 +71,92 @@ class KeyedStore:
         self.root = root.rstrip("/")
 
     # ------------------------------------------------------------ writes
-    def write_records(self, df: DataFrame) -> None:
-        """Write rows carrying ``write_id``, ``table_name``, the key and ``write_seq``."""
-        for c in ("src_partition", "src_offset"):
-            if c not in df.columns:
-                df = df.withColumn(c, F.lit(None).cast("int" if c == "src_partition" else "bigint"))
-        overwrite_partitions(df, f"{self.root}/log", ["write_id", "table_name"])
-
-    def write_rejects(self, df: DataFrame) -> None:
-        overwrite_partitions(df, f"{self.root}/rejects", ["write_id"])
+    def write(self, write_ids: DataFrame, records: DataFrame | None = None, rejects: DataFrame | None = None,
+              alerts: DataFrame | None = None, ledger: DataFrame | None = None) -> None:
+        """Replace all that the writes in ``write_ids`` (column ``write_id``) hold.
+
+        Every part carries ``write_id``; records also ``table_name``, the key and
+        ``write_seq``. Parts are written in the order of the arguments.
+        """
+        attempt = _stamp()
+        if records is not None:
+            for c in ("src_partition", "src_offset"):
+                if c not in records.columns:
+                    records = records.withColumn(c, F.lit(None).cast("int" if c == "src_partition" else "bigint"))
+        parts = {"log": records, "rejects": rejects, "alerts": alerts, "ledger": ledger}
+        for name, part in parts.items():
+            if part is not None:
+                folders = ["attempt", "table_name"] if name == "log" else ["attempt"]
+                part.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(*folders).parquet(f"{self.root}/{name}")
+        committed = write_ids.select("write_id").distinct().select(
+            "write_id", F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at"))
+        committed.write.mode("append").parquet(f"{self.root}/commits")
 
-    def write_alerts(self, df: DataFrame) -> None:
-        overwrite_partitions(df, f"{self.root}/alerts", ["write_id"])
+    # ------------------------------------------------------------ reads
+    def commits(self) -> DataFrame | None:
+        """The latest committed attempt of every write."""
+        commits = _read_or_none(self.spark, f"{self.root}/commits")
+        return None if commits is None else commits.groupBy("write_id").agg(F.max("attempt").alias("attempt"))
 
-    def write_ledger(self, df: DataFrame) -> None:
-        overwrite_partitions(df, f"{self.root}/ledger", ["write_id"])
+    def _committed(self, name: str) -> DataFrame | None:
+        rows, commits = _read_or_none(self.spark, f"{self.root}/{name}"), self.commits()
+        return None if rows is None or commits is None else rows.join(commits, WRITE, "left_semi")
 
-    # ------------------------------------------------------------ reads
     def log(self) -> DataFrame | None:
-        return _read_or_none(self.spark, f"{self.root}/log")
+        return self._committed("log")
 
     def rejects(self) -> DataFrame | None:
-        return _read_or_none(self.spark, f"{self.root}/rejects")
+        return self._committed("rejects")
 
     def alerts(self) -> DataFrame | None:
-        return _read_or_none(self.spark, f"{self.root}/alerts")
+        return self._committed("alerts")
 
     def ledger(self) -> DataFrame | None:
-        return _read_or_none(self.spark, f"{self.root}/ledger")
+        return self._committed("ledger")
 
-    def latest_snapshot(self) -> tuple[str, dt.datetime] | None:
+    def latest_snapshot(self) -> str | None:
         index = _read_or_none(self.spark, f"{self.root}/snapshot_index")
-        if index is None:
-            return None
-        row = index.orderBy(F.col("created_at").desc(), F.col("snapshot").desc()).first()
-        return (row["snapshot"], row["upto_written_at"]) if row else None
-
-    def history(self) -> DataFrame | None:
-        """Every write a reader must consider: the newest snapshot plus later log rows."""
-        log = self.log()
-        snap = self.latest_snapshot()
-        if snap is None:
-            return log
-        name, upto = snap
-        base = self.spark.read.parquet(f"{self.root}/snapshots/{name}")
-        if log is None:
-            return base
-        later = log.where(F.col("written_at") > F.lit(upto))
-        return base.unionByName(later, allowMissingColumns=True)
+        row = None if index is None else index.agg(F.max("snapshot")).first()
+        return row[0] if row else None
+
+    def snapshot(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/snapshots/{name}")
+
+    def _merged(self, commits: DataFrame | None) -> tuple[DataFrame | None, bool]:
+        """The rows that ``commits`` stand for, and whether they are resolved already."""
+        log, name = _read_or_none(self.spark, f"{self.root}/log"), self.latest_snapshot()
+        if log is None or commits is None:
+            return None, True
+        if name is None:
+            return log.join(commits, WRITE, "left_semi"), False
+        held = self.spark.read.parquet(f"{self.root}/snapshot_writes/{name}")
+        later = commits.join(held, WRITE, "left_anti")
+        if later.isEmpty():
+            return self.snapshot(name), True
+        return self.snapshot(name).join(commits, WRITE, "left_semi").unionByName(
+            log.join(later, WRITE, "left_semi"), allowMissingColumns=True), False
 
     def current(self) -> DataFrame | None:
         """One row per key: the winning write, with ``table_name`` telling where it lives."""
-        h = self.history()
-        if h is None:
-            return None
-        order = [c for c in ORDER if c in h.columns]
-        return resolve_latest(h.drop("write_id") if "write_id" in h.columns else h, STORE_KEY, order)
+        rows, resolved = self._merged(self.commits())
+        return rows if resolved or rows is None else resolve_latest(rows, STORE_KEY, [c for c in ORDER if c in rows.columns])
 
     def table(self, name: str) -> DataFrame | None:
         cur = self.current()
         return None if cur is None else cur.where(F.col("table_name") == name)
 
     # ------------------------------------------------------------ compaction
-    def compact(self, upto: dt.datetime | None = None) -> str:
-        """Write the resolved rows of all writes up to ``upto`` (default now) as a new snapshot."""
-        upto = upto or dt.datetime.now(dt.timezone.utc)
-        log = self.log()
-        snap = self.latest_snapshot()
-        parts = []
-        if snap is not None:
-            parts.append(self.spark.read.parquet(f"{self.root}/snapshots/{snap[0]}"))
-        if log is not None:
-            window = log.where(F.col("written_at") <= F.lit(upto))
-            if snap is not None:
-                window = window.where(F.col("written_at") > F.lit(snap[1]))
-            parts.append(window.drop("write_id"))
-        if not parts:
+    def compact(self) -> str:
+        """Write the resolved rows of all writes committed so far as a new snapshot."""
+        name, commits = _stamp(), self.commits()
+        if commits is None:
             raise ValueError("nothing to compact")
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p, allowMissingColumns=True)
-        order = [c for c in ORDER if c in merged.columns]
-        resolved = resolve_latest(merged, STORE_KEY, order)
-        name = f"s{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:6]}"
-        resolved.write.mode("errorifexists").partitionBy("table_name").parquet(f"{self.root}/snapshots/{name}")
-        entry = self.spark.createDataFrame([(name,)], "snapshot string").select(
-            "snapshot",
-            F.lit(upto).cast("timestamp").alias("upto_written_at"),
-            F.current_timestamp().alias("created_at"),
-        )
+        # What is committed later isn't in this list, so it stays for the next compaction.
+        commits.write.parquet(f"{self.root}/snapshot_writes/{name}")
+        rows, resolved = self._merged(self.spark.read.parquet(f"{self.root}/snapshot_writes/{name}"))
+        if not resolved:
+            rows = resolve_latest(rows, STORE_KEY, [c for c in ORDER if c in rows.columns])
+        rows.write.partitionBy("table_name").parquet(f"{self.root}/snapshots/{name}")
+        entry = self.spark.createDataFrame([(name,)], "snapshot string").withColumn("created_at", F.current_timestamp())
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/snapshot_index")
         return name

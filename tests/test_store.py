@@ -47,8 +47,8 @@ def test_replayed_write_replaces_itself(spark, work):
     store = KeyedStore(spark, work)
     rows = _log(spark, [_row(1, "normal", "a", T0, 0.0, T0), _row(1, "anomaly", "b", T0, 2.0, T0)])
     batch = rows.withColumn("write_id", F.lit("run-0000000001"))
-    store.write_records(batch)
-    store.write_records(batch)
+    store.write(batch, records=batch)
+    store.write(batch, records=batch)
     assert store.log().count() == 2
     assert store.current().count() == 2
 
@@ -56,19 +56,56 @@ def test_replayed_write_replaces_itself(spark, work):
 def test_compaction_is_stable(spark, work):
     store = KeyedStore(spark, work)
     rows = [_row(1, "normal", "a", T0, 0.0, T0), _row(2, "anomaly", "a", T0, 1.0, T0)]
-    store.write_records(_log(spark, rows).withColumn("write_id", F.concat(F.lit("seq="), F.col("write_seq"))))
+    log = _log(spark, rows).withColumn("write_id", F.concat(F.lit("seq="), F.col("write_seq")))
+    store.write(log, records=log)
     before = sorted(map(tuple, store.current().select("id", "table_name", "write_seq").collect()))
-    store.compact(T0 + dt.timedelta(days=1))
+    store.compact()
     after = sorted(map(tuple, store.current().select("id", "table_name", "write_seq").collect()))
-    store.compact(T0 + dt.timedelta(days=2))
+    store.compact()
     twice = sorted(map(tuple, store.current().select("id", "table_name", "write_seq").collect()))
     assert before == after == twice == [("a", "anomaly", 2)]
-    # A write after the snapshot point stays visible.
-    late = T0 + dt.timedelta(days=3)
-    store.write_records(_log(spark, [_row(5, "normal", "a", T0, 0.0, late)]).withColumn("write_id", F.lit("late")))
+    # A write after the snapshot stays visible, whatever its clock says.
+    late = _log(spark, [_row(5, "normal", "a", T0, 0.0, T0)]).withColumn("write_id", F.lit("late"))
+    store.write(late, records=late)
     assert store.current().first().write_seq == 5
 
 
+def test_write_committed_during_compaction_survives(spark, work, monkeypatch):
+    from connwatch.sources import store as module
+
+    store = KeyedStore(spark, work)
+    first = _log(spark, [_row(1, "normal", "a", T0, 0.0, T0)]).withColumn("write_id", F.lit("one"))
+    second = _log(spark, [_row(1, "normal", "b", T0, 0.0, T0)]).withColumn("write_id", F.lit("two"))
+    store.write(first, records=first)
+    resolve = module.resolve_latest
+
+    def write_meanwhile(*args):
+        monkeypatch.setattr(module, "resolve_latest", resolve)
+        store.write(second, records=second)
+        return resolve(*args)
+
+    monkeypatch.setattr(module, "resolve_latest", write_meanwhile)
+    assert store.snapshot(store.compact()).count() == 1
+    assert sorted(r.id for r in store.current().collect()) == ["a", "b"]
+
+
+def test_corrected_import_replaces_rows_and_rejects(spark, small, work):
+    export = Tables(spark, small).conn_records()
+    file = export.first().import_name
+    corrected = export.where(F.col("import_name") == file).withColumn("xattack", F.lit(2.0))
+    wanted = export.where((F.col("import_name") == file) | ~(F.col("xattack").isNull() | F.isnan("xattack"))).count()
+    for compacts in (False, True):
+        store = KeyedStore(spark, f"{work}/{compacts}")
+        import_records(spark, export, store, T0)
+        if compacts:
+            store.compact()
+        import_records(spark, corrected, store, T0 + dt.timedelta(hours=1))
+        current = store.current()
+        assert current.count() == wanted
+        assert current.where(F.col("import_name") == file).select("xattack", "table_name").distinct().collect() == [(2.0, "anomaly")]
+        assert store.rejects().where(F.col("import_name") == file).count() == 0
+
+
 def test_import_rerun_replaces_its_rows(spark, small, work):
     store = KeyedStore(spark, work)
     export = Tables(spark, small).conn_records()
