@@ -1,10 +1,10 @@
 """Streaming jobs: the envelope stream, sinks, offsets and the detector.
 
-Each job reads the connection feed as a stream. The stored envelope table is
-first replayed into a landing folder (``stage_landing``) in consecutive
-offset ranges per partition, the order a consumer would receive it; the
-stream then reads that folder with the file source, one landing file per
-micro-batch, and ``availableNow`` processes what has arrived and stops.
+Each job reads the stored connection feed as a stream with the file source;
+``availableNow`` processes what has arrived and stops. Jobs that show a stop and
+a restart have the feed delivered in parts: it is replayed into a landing folder
+(``stage_landing``) in consecutive offset ranges per partition, the order a
+consumer would receive it.
 Against a live bus, pass a Kafka stream (``sources.stream.read_kafka_stream``)
 and a processing-time trigger instead.
 """
@@ -52,15 +52,16 @@ def envelope_text() -> list:
             F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")]
 
 
-def _landing(spark: SparkSession, tables_dir: str, work: str, only: range | None = None,
-             batches: int = LANDING_BATCHES) -> str:
-    path = f"{work}/landing"
-    stage_landing(Tables(spark, tables_dir).feed_messages(), path, batches, only)
-    return path
+def _deliver(spark: SparkSession, tables_dir: str, work: str, phase: range) -> str:
+    """The folder to stream from after ``phase`` arrived; the whole feed is streamed from where it is stored."""
+    if phase == range(LANDING_BATCHES):
+        return f"{tables_dir}/feed_messages.*"  # as a pattern, so that it may be one file or a folder of files
+    stage_landing(Tables(spark, tables_dir).feed_messages(), f"{work}/landing", LANDING_BATCHES, phase)
+    return f"{work}/landing"
 
 
-def _envelopes(spark: SparkSession, landing: str) -> DataFrame:
-    return read_envelope_stream(spark, landing, max_files_per_trigger=1)
+def _envelopes(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    return read_envelope_stream(spark, path, files_per_batch)
 
 
 def _file_sink(stream: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
@@ -72,7 +73,7 @@ def _file_sink(stream: DataFrame, path: str, checkpoint: str, name: str) -> Stre
 def stream_source(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The topic's envelopes as the stream delivers them, key and value as text."""
     work = new_work_dir(spark, "stream-source")
-    landing = _landing(spark, tables_dir, work)
+    landing = _deliver(spark, tables_dir, work, range(LANDING_BATCHES))
     stream = _envelopes(spark, landing).where(F.col("topic") == topic).select(*envelope_text())
     _file_sink(stream, f"{work}/out", f"{work}/checkpoint", "envelope_source")
     return spark.read.parquet(f"{work}/out")
@@ -113,7 +114,7 @@ def resume_from_offsets(spark: SparkSession, tables_dir: str, topic: str = DEFAU
     """The topic's stream from the offsets an earlier run committed (next after the last processed)."""
     work = new_work_dir(spark, "resume")
     t = Tables(spark, tables_dir)
-    landing = _landing(spark, tables_dir, work)
+    landing = _deliver(spark, tables_dir, work, range(LANDING_BATCHES))
     ledger = offsets.ledger_from_commits(t.offset_commits(), topic).cache()
     stream = offsets.after_ledger(_envelopes(spark, landing), ledger, topic).select(*envelope_text())
     _file_sink(stream, f"{work}/out", f"{work}/checkpoint", "resumed_source")
@@ -127,7 +128,7 @@ def running_offsets(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_T
     is its last update.
     """
     work = new_work_dir(spark, "running-offsets")
-    landing = _landing(spark, tables_dir, work)
+    landing = _deliver(spark, tables_dir, work, range(LANDING_BATCHES))
     updates = f"{work}/updates"
     stream = _envelopes(spark, landing).where(F.col("topic") == topic)
     run_until_drained(running_max_offsets(stream, updates, f"{work}/checkpoint"))
@@ -137,7 +138,7 @@ def running_offsets(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_T
 def debug_sink(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, rows: int = 100) -> DataFrame:
     """Print each micro-batch (up to ``rows`` rows, untruncated); returns rows seen per batch."""
     work = new_work_dir(spark, "debug")
-    landing = _landing(spark, tables_dir, work)
+    landing = _deliver(spark, tables_dir, work, range(LANDING_BATCHES))
     stream = _envelopes(spark, landing).where(F.col("topic") == topic).select(*envelope_text())
     query = run_until_drained(console_sink(stream, f"{work}/checkpoint", rows=rows))
     progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
@@ -181,8 +182,6 @@ def _scored_stream(spark: SparkSession, tables_dir: str, work: str, model_root:
     after each phase but the last (e.g. to publish a new version).
     """
     out = f"{work}/scored"
-    feed = Tables(spark, tables_dir).feed_messages()
-    landing = f"{work}/landing"
     loaded: dict = {}
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -205,8 +204,7 @@ def _scored_stream(spark: SparkSession, tables_dir: str, work: str, model_root:
         overwrite_partitions(scored.withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"])
 
     for i, phase in enumerate(phases):
-        stage_landing(feed, landing, LANDING_BATCHES, phase)
-        stream = _envelopes(spark, landing)
+        stream = _envelopes(spark, _deliver(spark, tables_dir, work, phase))
         run_until_drained(
             stream.writeStream.queryName("message_scorer").option("checkpointLocation", f"{work}/checkpoint")
             .trigger(availableNow=True).foreachBatch(run_batch).start()
@@ -273,10 +271,8 @@ def run_detection(spark: SparkSession, tables_dir: str, work: str, phases: list[
     """
     version = _train_forest(spark, tables_dir, work)
     det = _detector(spark, tables_dir, work, version, topic)
-    feed = Tables(spark, tables_dir).feed_messages()
-    landing = f"{work}/landing"
     for i, phase in enumerate(phases):
-        stage_landing(feed, landing, LANDING_BATCHES, phase)
+        landing = _deliver(spark, tables_dir, work, phase)
         checkpoint = f"{work}/checkpoint-{i}" if lose_checkpoint else f"{work}/checkpoint"
         run_until_drained(det.start(_envelopes(spark, landing), checkpoint))
     return det

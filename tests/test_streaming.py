@@ -56,6 +56,20 @@ def test_replayed_batch_changes_nothing(spark, small, work):
     assert det.store.log().count() == logged
 
 
+def test_backfilled_halves_equal_the_whole(spark, small, work):
+    feed = Tables(spark, small).feed_messages().where("topic = 'netconn.v1'")
+    middle = feed.agg(F.expr("percentile(unix_seconds(timestamp), 0.5)").cast("timestamp")).first()[0]
+    version = streams._train_forest(spark, small, f"{work}/a")
+    whole = streams.detection_backfill(spark, small, version=version, work=f"{work}/a")
+    whole_rows = whole.count()
+    det = Detector(spark, f"{work}/b/store", f"{work}/a/models", Tables(spark, small).attack_dictionary(), version=version)
+    for name, part in (("first", feed.where(F.col("timestamp") < middle)), ("second", feed.where(F.col("timestamp") >= middle))):
+        for _ in range(2):
+            det.process_batch(part, name, commit_offsets=False)
+    assert _same(whole, det.detected(), drop=()) and whole_rows > 0
+    assert det.store.ledger() is None
+
+
 def test_stream_scoring_equals_batch(spark, small):
     batch = streams.score_batch(spark, small)
     stream = streams.score_stream(spark, small)
