@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from connwatch.llm.tables import with_computed
+from connwatch.llm.tables import staged, with_computed
 
 # The split pattern that the byte-level vocabularies were made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,7 +63,7 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     limit), total_documents and total_tokens. Sums run over ranges of lengths
     first and then within each, so that no task needs all lengths.
     """
-    counted = histogram.select("n_tokens", "documents", (F.col("n_tokens") * F.col("documents")).alias("tokens"),
+    counted = staged(histogram, "histogram").select("n_tokens", "documents", (F.col("n_tokens") * F.col("documents")).alias("tokens"),
                                F.floor(F.col("n_tokens") / RANGE).alias("range"))
     later = Window.orderBy(F.col("range").desc()).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
