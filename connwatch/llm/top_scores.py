@@ -101,11 +101,16 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     low = F.lit(-bound).cast("long")
     packed = staged(known.repartition(known.sparkSession.sparkContext.defaultParallelism).withColumn("low", low).mapInArrow(
         partial(_packed, VECTOR_BLOCK), "length int, ids binary, codes binary, low binary"), "blocks")
-    others = packed.select("length", F.col("ids").alias("other_ids"), F.col("codes").alias("other_codes"))
+    # Each task has a few blocks of vectors and all blocks of queries.
+    parts = max(1, packed.count())
+    others = packed.select("length", F.pmod(F.xxhash64("ids"), F.lit(parts)).alias("part"), F.col("ids").alias("other_ids"),
+                           F.col("codes").alias("other_codes")).repartition(parts, "length", "part")
 
     def pairs(intervals: DataFrame) -> DataFrame:
         blocks = intervals.mapInArrow(partial(_packed, QUERY_BLOCK), "length int, ids binary, codes binary, low binary")
-        return others.join(blocks, "length").select("ids", "codes", "low", "other_ids", "other_codes")
+        blocks = blocks.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+        return others.join(blocks.repartition(parts, "length", "part"), ["length", "part"]).select(
+            "ids", "codes", "low", "other_ids", "other_codes")
 
     state = asked.withColumn("low", low)
     width = 2 * bound + 1
