@@ -105,3 +105,20 @@ def test_prepare_reasons(spark):
     # A message without a usable time falls back to the envelope time.
     assert out[5].event_time == out[5].timestamp
     assert all(isinstance(out[0][c], float) for c in NUMERIC)
+
+
+def test_only_one_object_is_a_valid_payload(spark):
+    """Payloads made up for this test: the first two are valid, the others aren't one JSON object."""
+    good = ['{"id": "a"}', ' {"id": "a", "extra": [1, {"b": 2}]}\n']
+    bad = ['{"id":"a"} trailing', '{"id":"a"} {"id":"b"}', '{"id":"a"},{"id":"b"}', "{'id':'a'}", '{"id":"a"', "[]", "5", "", " ", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "n int, value string")
+    got = [(r.is_corrupt, r.id) for r in decode(rows).orderBy("n").collect()]
+    assert got == [(False, "a")] * len(good) + [(True, None)] * len(bad)
+
+
+def test_infinity_has_no_plus_sign(spark):
+    texts = spark.createDataFrame([("Infinity",), ("-Infinity",), ("+Infinity",)], "t string")
+    assert [r[0] for r in texts.select(parse_number(F.col("t"))).collect()] == [float("inf"), float("-inf"), None]
+    ids = spark.range(2000).select(F.col("id").cast("string").alias("id"))
+    sides = ids.select(split_side(F.col("id"), train_fraction=0.7).alias("a"), split_side(F.col("id"), train_fraction=0.704).alias("b"))
+    assert sides.where("a = 'test' AND b = 'train'").count() > 0  # those of bucket 70
