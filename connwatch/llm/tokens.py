@@ -7,7 +7,6 @@ import hashlib
 import os
 from functools import lru_cache, partial
 
-import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
