@@ -7,12 +7,16 @@ format Spark can read (ORC, Delta, a JDBC table) is reached by passing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from connwatch.schema import CSV_SCHEMA, EXPORT_SCHEMA, LABEL
 
+# Quotes inside text are doubled. The null marker stands for a field with nothing
+# between its commas; it can't be the empty string, which "" means.
+_CSV_OPTIONS = {"escape": '"', "nullValue": "\u0000", "emptyValue": "", "mode": "PERMISSIVE"}
+
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                options: dict | None = None) -> DataFrame:
@@ -46,22 +50,31 @@ def read_export(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFra
     )
 
 
-def read_csv_export(spark: SparkSession, path: str, import_name_col: bool = True) -> DataFrame:
-    """Read labelled CSV files as the import receives them.
+def read_csv_export(spark: SparkSession, path: str, work: str) -> DataFrame:
+    """Read labelled CSV files with the file name (``import_name``) and ``line_no`` of every row.
+
+    The first line of a file is its header. Columns are bound by position to the
+    declared schema and nothing is inferred. An empty field is null, a quoted one
+    empty text; a record is one line, blank lines aside. File names must differ.
 
-    The header row is skipped and columns are bound by position to the declared
-    schema; nothing is inferred. Each row keeps its file name and line number,
-    which give it a stable identity when the same file is imported again.
+    Large files are read in blocks, so a row's line number is its place in its
+    block plus the lines of the blocks before. The parsed rows are kept in the new
+    folder ``work``, because blocks may be cut differently when read again.
     """
-    df = (
-        spark.read.schema(CSV_SCHEMA)
-        .option("header", "true")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    if import_name_col:
-        df = df.withColumn("import_name", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
-    return df
+    text = F.col("value")
+    record = F.when(F.trim(text) != "", F.from_csv(text, CSV_SCHEMA.simpleString(), _CSV_OPTIONS))
+    spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("import_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), record.alias("record"),
+    ).write.parquet(work)
+    lines = spark.read.parquet(work)
+    blocks = lines.groupBy("import_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("import_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    line_no = F.col("before") + F.col("place") - F.col("first") + 1
+    return lines.join(blocks, ["import_name", "block"]).select(
+        "import_name", line_no.alias("line_no"), "record").where("line_no > 1 AND record IS NOT NULL").select(
+        "import_name", "line_no", "record.*")
 
 
 def select_columns(df: DataFrame, names: list[str]) -> DataFrame:

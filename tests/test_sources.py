@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import os
+
 import pytest
 
+from connwatch.plans.keyed_tables import import_csv_files
 from connwatch.schema import CSV_SCHEMA
+from connwatch.sources.store import KeyedStore
 from connwatch.sources.tables import read_attack_dictionary, read_csv_export, select_columns
 
 
@@ -34,11 +39,62 @@ def test_csv_export_binds_columns_by_position(spark, work):
     path = f"{work}/export_a.csv"
     with open(path, "w") as fh:
         fh.write(header + "\n" + ",".join(values) + "\n" + ",".join(bad) + "\n")
-    df = read_csv_export(spark, path)
+    df = read_csv_export(spark, path, f"{work}/lines")
     rows = df.orderBy("xattack").collect()
-    assert df.columns[:3] == ["duration", "protocol_type", "service"]
+    assert df.columns[:5] == ["import_name", "line_no", "duration", "protocol_type", "service"]
     assert len(rows) == 2
     clean = [r for r in rows if r.xattack == 5.0][0]
     assert clean.duration == 0.0 and clean.protocol_type == "tcp" and clean.import_name == "export_a.csv"
     dirty = [r for r in rows if r.xattack is None][0]
     assert dirty.duration is None and dirty.src_bytes is None
+
+
+def _csv(path, records):
+    """A CSV file made up for the test: the records' service and label, 1 everywhere else."""
+    lines = [",".join(["1", "tcp", service, "SF"] + ["1"] * 37 + [label]) for service, label in records]
+    with open(path, "w") as fh:
+        fh.write("\n".join([",".join(f.name for f in CSV_SCHEMA.fields)] + lines) + "\n")
+
+
+def test_csv_lines_are_numbered_across_blocks(spark, work):
+    os.mkdir(f"{work}/in")
+    for name, n in (("a.csv", 400), ("b.csv", 90)):
+        _csv(f"{work}/in/{name}", [(f"s{i}", "0") for i in range(n)])
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        rows = read_csv_export(spark, f"{work}/in", f"{work}/lines").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    assert spark.read.parquet(f"{work}/lines").select("import_name", "block").distinct().count() > 5
+    assert len(rows) == 490
+    assert all(r.service == f"s{r.line_no - 2}" for r in rows)
+
+
+def test_csv_fields_keep_null_empty_quotes_and_spaces(spark, work):
+    _csv(f"{work}/a.csv", [("", "NaN"), ('""', "1"), ('"say ""hi"", you"', "2"), (" x ", "3"), ("\\", "")])
+    rows = read_csv_export(spark, f"{work}/a.csv", f"{work}/lines").orderBy("line_no").collect()
+    assert [r.service for r in rows] == [None, "", 'say "hi", you', " x ", "\\"]
+    assert math.isnan(rows[0].xattack) and [r.xattack for r in rows[1:]] == [1.0, 2.0, 3.0, None]
+
+
+def test_importing_csv_again_replaces_only_its_files(spark, work):
+    os.mkdir(f"{work}/in")
+    _csv(f"{work}/in/a.csv", [("http", "0"), ("http", "0"), ("http", "")])
+    _csv(f"{work}/in/b.csv", [("smtp", "1"), ("smtp", "NaN")])
+    store = KeyedStore(spark, f"{work}/store")
+
+    def rows():
+        return sorted((r.import_name, r.line_no, r.id, r.table_name) for r in store.current().collect())
+
+    import_csv_files(spark, f"{work}/in", store)
+    first = rows()
+    assert [(r[0], r[1], r[3]) for r in first] == [("a.csv", 2, "normal"), ("a.csv", 3, "normal"), ("b.csv", 2, "anomaly")]
+    assert sorted((r.import_name, r.line_no, r.reason) for r in store.rejects().collect()) == [
+        ("a.csv", 4, "bad_label"), ("b.csv", 3, "bad_label")]
+    import_csv_files(spark, f"{work}/in", store)
+    assert rows() == first
+    _csv(f"{work}/in/a.csv", [])  # corrected: nothing left but the header
+    assert import_csv_files(spark, f"{work}/in/a.csv", store).count() == 0
+    assert rows() == first[2:]
+    assert [r.import_name for r in store.rejects().collect()] == ["b.csv"]
