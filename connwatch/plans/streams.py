@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from connwatch.operators import models, offsets
+from connwatch.operators import drift, models, offsets
 from connwatch.operators.parallel import spread
 from connwatch.operators.messages import decode, prepare
 from connwatch.plans import training
@@ -344,3 +344,15 @@ def detection_backfill(spark: SparkSession, tables_dir: str, topic: str = DEFAUL
             current = current.where(F.col("write_seq") < F.unix_micros(F.lit(end).cast("timestamp")))
         rows = current.select(*rows.columns)
     return rows
+
+
+def feature_drift(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """How far each feature of the received messages differs from the rows the model learned from.
+
+    High values say that the model needs new training data.
+    """
+    t = Tables(spark, tables_dir)
+    trained = training.training_rows(t.record_log()).where(F.col("side") == "train")
+    feed = t.feed_messages().where(F.col("topic") == topic)
+    received = prepare(spread(feed.dropDuplicates(POSITION))).where(F.col("reason").isNull())
+    return drift.feature_drift(trained, received, new_work_dir(spark, "drift"))

@@ -21,13 +21,21 @@ from connwatch.operators.features import encoding_pipeline, fit_encoding
 from connwatch.operators.keyed import resolve_latest
 from connwatch.operators.metrics import eval_metrics
 from connwatch.operators.parallel import spread
-from connwatch.operators.records import clean_rows, without_negatives
+from connwatch.operators.records import attack_lookup, clean_rows, without_negatives
 from connwatch.operators.sampling import balance_classes
 from connwatch.schema import FEATURES, LABEL
 from connwatch.session import new_work_dir
 from connwatch.sources import Tables
 
 SEED = 42
+# The training variants: the classifier and how its training rows are balanced.
+VARIANTS = {
+    "random_forest": ("random_forest", None),
+    "random_forest_balanced": ("random_forest", "sharded"),
+    "naive_bayes": ("naive_bayes", None),
+    "naive_bayes_balanced": ("naive_bayes", "sharded"),
+    "logistic_regression": ("logistic_regression", None),
+}
 METRICS_SCHEMA = (
     "model_version string, algorithm string, train_rows bigint, test_rows bigint, "
     "accuracy double, weighted_precision double, weighted_f1 double"
@@ -36,8 +44,13 @@ METRICS_SCHEMA = (
 
 def training_rows(store_rows: DataFrame, include_predictions: bool = False, no_negative: bool = False,
                   seed: int = SEED) -> DataFrame:
-    """Current clean rows of the keyed tables with ``label`` and ``side``."""
-    current = resolve_latest(store_rows)
+    """Current clean rows of the keyed tables, from their write history, with ``label`` and ``side``."""
+    return usable_rows(resolve_latest(store_rows), include_predictions, no_negative, seed)
+
+
+def usable_rows(current: DataFrame, include_predictions: bool = False, no_negative: bool = False,
+                seed: int = SEED) -> DataFrame:
+    """The clean rows among ``current`` rows of the keyed tables, with ``label`` and ``side``."""
     sources = ["imported", "predicted"] if include_predictions else ["imported"]
     rows = spread(clean_rows(current.where(F.col("label_source").isin(*sources))))
     if no_negative:
@@ -139,6 +152,35 @@ def retrain_job(spark: SparkSession, tables_dir: str, include_predictions: bool
     )
 
 
+def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each training variant finds each attack type among the same held-out records.
+
+    All variants learn from the same rows, those without negative features, which
+    naive Bayes can't take. One row per variant and label: how many test rows have
+    it, were given it, and both, with precision and recall.
+    """
+    work, t = new_work_dir(spark, "comparison"), Tables(spark, tables_dir)
+    training_rows(t.record_log(), no_negative=True).write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    train, test = (rows.where(F.col("side") == side) for side in ("train", "test"))
+    for name, (algorithm, balance) in VARIANTS.items():
+        model, _ = fit_version(train, algorithm, balance)
+        pairs = models.predict(model, test, ["label"]).groupBy("label", "prediction").agg(F.count("*").alias("rows"))
+        pairs.withColumn("algorithm", F.lit(name)).write.mode("append").parquet(f"{work}/pairs")
+
+    pairs = spark.read.parquet(f"{work}/pairs")
+    none, hit = F.lit(0), F.when(F.col("label") == F.col("prediction"), F.col("rows")).otherwise(0)
+    every = rows.select("label").distinct().select(F.explode(F.array(*map(F.lit, VARIANTS))).alias("algorithm"), "label")
+    counts = pairs.select("algorithm", "label", F.col("rows").alias("actual"), none.alias("predicted"), hit.alias("correct")).union(
+        pairs.select("algorithm", "prediction", none, "rows", none)).union(every.select("*", none, none, none))
+    sums = counts.groupBy("algorithm", "label").agg(*(F.sum(c).alias(c) for c in ("actual", "predicted", "correct")))
+    named = attack_lookup(sums, t.attack_dictionary(), "label")
+    return named.select(
+        "algorithm", "label", "attack_type", "actual", "predicted", "correct",
+        (F.col("correct") / F.nullif("predicted", none)).alias("precision"),
+        (F.col("correct") / F.nullif("actual", none)).alias("recall"))
+
+
 def selection_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k best one-hot slots of the imported records by chi-square, with their names."""
     current = resolve_latest(Tables(spark, tables_dir).record_log())

@@ -48,3 +48,25 @@ def test_retrain_counts_sum_to_training_rows(spark, medium, work):
     assert {r.label_source for r in counts.select("label_source").distinct().collect()} <= {"imported", "predicted"}
     only_imported = training.retrain_job(spark, medium, model_root=f"{work}/imported")
     assert {r.label_source for r in only_imported.select("label_source").distinct().collect()} == {"imported"}
+
+
+def test_comparison_counts_the_same_test_rows_for_every_variant(spark, small):
+    rows = training.model_comparison(spark, small).collect()
+    test = training.training_rows(Tables(spark, small).record_log(), no_negative=True).where("side = 'test'")
+    actual = {r.label: r["count"] for r in test.groupBy("label").count().collect()}
+    for name in training.VARIANTS:
+        own = [r for r in rows if r.algorithm == name]
+        assert {r.label: r.actual for r in own if r.actual} == actual
+        assert sum(r.predicted for r in own) == test.count()
+        assert all(r.correct <= min(r.actual, r.predicted) for r in own)
+    # Naive Bayes is a closed form, so its row of the comparison is known from its own training job.
+    job = training.training_job_naive_bayes(spark, small).first()
+    assert sum(r.correct for r in rows if r.algorithm == "naive_bayes") == round(job.accuracy * job.test_rows)
+
+
+def test_selection_reports_the_best_slots_of_the_scores(spark, small):
+    report = training.selection_job(spark, small, 5).orderBy("rank").collect()
+    assert [r["rank"] for r in report] == [1, 2, 3, 4, 5]
+    order = [(r.p_value, -r.statistic, r.slot) for r in report]
+    assert order == sorted(order)
+    assert len({r.slot for r in report}) == len({r.name for r in report}) == 5
