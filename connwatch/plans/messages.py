@@ -9,6 +9,7 @@ from connwatch.operators import offsets
 from connwatch.operators.parallel import spread
 from connwatch.operators.messages import cast_numbers, decode, prepare
 from connwatch.schema import FEATURES, NUMERIC
+from connwatch.session import new_work_dir
 from connwatch.sources import Tables
 
 DEFAULT_TOPIC = "netconn.v1"
@@ -74,7 +75,7 @@ def cast_numeric(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPI
 
 
 def reject_quarantine(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """One row per invalid position of the topic: the first failed rule and the raw payload.
+    """Write the topic's invalid positions to a table of their own: the first failed rule and the raw payload.
 
     Copies of a position are identical, so positions are de-duplicated before
     decoding; the de-duplication combines map-side, so a heavily redelivered
@@ -82,7 +83,9 @@ def reject_quarantine(spark: SparkSession, tables_dir: str, topic: str = DEFAULT
     """
     positions = _feed(spark, tables_dir, topic).dropDuplicates(POSITION)
     bad = prepare(positions).where(F.col("reason").isNotNull())
-    return bad.select(*POSITION, "reason", "raw_value")
+    quarantine = new_work_dir(spark, "quarantine")
+    bad.select(*POSITION, "reason", "raw_value").write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def rejects_by_reason(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -140,9 +140,8 @@ def debug_sink(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
     work = new_work_dir(spark, "debug")
     landing = _deliver(spark, tables_dir, work, range(LANDING_BATCHES))
     stream = _envelopes(spark, landing).where(F.col("topic") == topic).select(*envelope_text())
-    query = run_until_drained(console_sink(stream, f"{work}/checkpoint", rows=rows))
-    progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint")
+    run_until_drained(console_sink(stream, f"{work}/counts", f"{work}/checkpoint", rows=rows))
+    return spark.read.parquet(f"{work}/counts").select(F.col("batch_id").cast("bigint"), "input_rows")
 
 
 # ------------------------------------------------------------------ scoring
