@@ -96,6 +96,19 @@ def test_near_copies_equal_all_pairs(spark, near_texts):
     assert all(r.kept == (i == wanted[i]) and r.n_shingles == len(sets[i]) for i, r in got.items())
 
 
+def test_links_within_a_family_of_one_template(spark):
+    """Pairs at 0.767 among texts that are otherwise 0.741 alike."""
+    pick = random.Random(4)
+    template, texts = words(pick, 204), []
+    for i in range(1500):
+        own = [f"own{i}x{j}" for j in range(35)]
+        if i % 3 < 2:
+            own[:4] = [f"both{i // 3}x{j}" for j in range(4)]
+        texts.append(" ".join(template + own))
+    got = near_copies(spark.createDataFrame(rows(texts), DOCS).repartition(4)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - (i % 3 == 1) for i in range(1500)}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "a b c d e f g h"
     data = rows([text, text + " ", "other words", None, None]) + rows([text]) + [(None, text, "s", 1, "", "")]
