@@ -26,7 +26,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""
 HIDDEN = frozenset("script style noscript template head title textarea select option iframe object svg math canvas audio video".split())
 RAW = frozenset("script style textarea title iframe noscript".split())
 # Parts of a page around its article.
-FRAME = frozenset("nav footer aside form button menu dialog".split())
+FRAME = frozenset("nav footer aside button menu dialog".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small"
@@ -39,6 +39,8 @@ ASIDE = COMMENTS | frozenset(
     " breadcrumbs pagination pager footer masthead toolbar share sharing social related recommended widget".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu menubar".split())
 ARTICLE = frozenset(("article", "main"))
+# With this share of the page's points, a form or a part marked by its class is no side part; notices and comments can outweigh a short article.
+MOST, NEARLY_ALL = 0.5, 0.95
 OWN_END = frozenset("li dt dd tr td th option p".split())  # ended by the next one of their kind
 CLOSES_P = re.compile(r"(?!p$)(address|article|aside|blockquote|center|details|dialog|dir|div|dl|fieldset|fig\w+|footer|form"
                       r"|h\d|header|hr|main|menu|nav|ol|pre|section|table|ul)$")
@@ -47,31 +49,34 @@ CLOSES_P = re.compile(r"(?!p$)(address|article|aside|blockquote|center|details|d
 class Element:
     """An element of the page: its blocks of text, the points it has, and whether it can be article text."""
 
-    __slots__ = ("name", "parent", "children", "skip", "weak", "points", "within")
+    __slots__ = ("name", "parent", "children", "skip", "weak", "points", "held", "within")
 
-    def __init__(self, name: str, parent: Element | None, skip: bool = False, weak: bool = False):
+    def __init__(self, name: str, parent: Element | None, skip: bool = False, weak: float = 0.0):
         self.name, self.parent, self.skip, self.weak = name, parent, skip, weak
         self.children: list[Element | str] = []
-        self.points = 0.0
+        self.points = self.held = 0.0
         self.within = parent is not None and (parent.within or parent.name in ARTICLE)
 
 
-def _marks(name: str, attributes: str, within: bool) -> tuple[bool, bool]:
-    """Whether an element is left out for its name, role or state, and whether for its class or id."""
+def _marks(name: str, attributes: str, within: bool) -> tuple[bool, float]:
+    """Whether an element is left out for its name, role or state, and the share of points below which it is for its class or as a form."""
     if name in HIDDEN or name in FRAME or name == "header" and not within:
-        return True, False
+        return True, 0.0
     if not attributes.strip(" /\n\t\r"):
-        return False, False
+        return False, MOST if name == "form" else 0.0
     values = {k.lower(): unescape(v.strip("\"'")) for k, v in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or values.get("role", "").lower() in ROLES or re.search(
             r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", ""), re.I):
-        return True, False
+        return True, 0.0
     names = re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{values.get('class', '')} {values.get('id', '')}").lower()
-    words = set(re.split(r"[^a-z]+", names))
+    # A class such as has-sidebar tells what else is there.
+    words = set(re.split(r"[^a-z]+", re.sub(r"\b(?:has|with|without|no)[-_ ]+[a-z]+", "", names)))
     if name in ARTICLE or name in ("html", "body"):
-        return bool(name == "article" and words & COMMENTS), False
+        return bool(name == "article" and words & COMMENTS), 0.0
     page_header = "header" in words and not within and not words & {"article", "content", "entry", "post"}
-    return False, page_header or bool(words & ASIDE)
+    if page_header or words & ASIDE:
+        return False, NEARLY_ALL
+    return False, MOST if name == "form" else 0.0
 
 
 def _tree(html: str) -> Element:
@@ -87,6 +92,7 @@ def _tree(html: str) -> Element:
         if block:
             here.children.append(block)
             points = (1 + len(block) / 100 + block.count(",") + block.count("،") + block.count("，")) * max(0.0, 1 - linked / len(block))
+            here.held += points
             share, above = 1.0, here if here.name in ("div", "section", "body", "html", *ARTICLE) else here.parent or here
             while above is not None and share > 0.1:
                 above.points += points * share
@@ -139,15 +145,28 @@ def _tree(html: str) -> Element:
         if name in ARTICLE and not skip:
             above = here
             while above is not None:  # what holds an article is no side part, whatever its class says
-                above.weak, above = False, above.parent
+                above.weak, above = 0.0, above.parent
         child = Element(name, here, skip, weak)
         here.children.append(child)
         here = child
     text.append(unescape(html[place:]))
     end_block()
+    _keep_large_parts(root)
     return root
 
 
+def _keep_large_parts(root: Element) -> None:
+    """Sum up what each element holds, and take those that hold most of the page for no side parts."""
+    order = [root]
+    for node in order:
+        order.extend(x for x in node.children if isinstance(x, Element) and not x.skip)
+    for node in reversed(order[1:]):
+        node.parent.held += node.held
+    for node in order:
+        if node.weak and node.held >= node.weak * root.held > 0:
+            node.weak = 0.0
+
+
 def _blocks(element: Element, found: list[str]) -> list[str]:
     """All blocks under an element in page order, side parts left out."""
     stack: list[Element | str] = [element]

@@ -30,6 +30,17 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    (f"<form id=aspnetForm><div><p>{LONG}</p><p>End</p></div></form><footer>foot</footer>", f"{LONG}\n\nEnd"),
+    (f"<form action=x><div class=menu>Home</div><article><p>{LONG}</p></article></form>", LONG),
+    (f"<div class='page has-sidebar'><div><p>{LONG}</p></div><div class=sidebar><p>Side</p></div></div>", LONG),
+    (f"<main><div class=with-menu><p>{LONG}</p></div></main>", LONG),
+    (f"<div><p>{LONG}</p></div><div class=comments><p>{LONG * 5}</p></div><form><p>Search</p></form>", LONG),
+])
+def test_what_holds_most_of_the_page_is_no_side_part(html, text):
+    assert main_text(html) == text
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 50_000 + "<p>deep</p>") == "deep"
     assert len(main_text("<article>" + f"<p>{LONG}</p>" * 20_000)) == 20_000 * (len(LONG) + 2) - 2
