@@ -141,7 +141,7 @@ def _tree(html: str) -> Element:
                 here = above.parent
         if name in ("html", "body", "hr"):
             continue
-        skip, weak = _marks(name, token[3], here.within)
+        skip, weak = _marks(name, token[3], here.within or here.name in ARTICLE)
         if name in ARTICLE and not skip:
             above = here
             while above is not None:  # what holds an article is no side part, whatever its class says
@@ -195,13 +195,13 @@ def main_text(html: str | None) -> str:
         if above.name in ARTICLE and (above.name == "article" or best.name != "article"):
             best = above
         above = above.parent
-    if best.name in ARTICLE or best.parent is None:
+    if best.name == "main" or best.parent is None:
         return "\n\n".join(_blocks(best, []))
     found: list[str] = []
     for node in best.parent.children:
         if isinstance(node, str):
             found.append(node)
-        elif node is best or node.points >= 0.2 * best.points or re.match(r"p$|h\d$|pre$|blockquote$|[uod]l$|table$|figure$", node.name):
+        elif node is best or node.points >= 0.2 * best.points or re.match(r"p$|h\d$|header$|hgroup$|article$|pre$|blockquote$|[uod]l$|table$|figure$", node.name):
             _blocks(node, found)
     return "\n\n".join(found)
 

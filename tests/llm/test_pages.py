@@ -41,6 +41,11 @@ def test_what_holds_most_of_the_page_is_no_side_part(html, text):
     assert main_text(html) == text
 
 
+def test_articles_keep_what_stands_beside_them():
+    parts = f"<article><p>{LONG * 3}</p></article><article><p>Second</p></article><article class=comment><p>{LONG}</p></article>"
+    assert main_text(f"<main><header><h1>Title</h1></header><p>Lead</p>{parts}</main>") == f"Title\n\nLead\n\n{LONG * 3}\n\nSecond"
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 50_000 + "<p>deep</p>") == "deep"
     assert len(main_text("<article>" + f"<p>{LONG}</p>" * 20_000)) == 20_000 * (len(LONG) + 2) - 2
