@@ -1,7 +1,8 @@
 """Removal of repeated passages by overlapping windows of three lines.
 
 A window is three consecutive lines, lines without words left out; lines are
-equal if their words are, A to Z counting as a to z. The first document and
+equal if their words are, A to Z counting as a to z. Each sentence of a long line
+counts as a line, so that passages within paragraphs are found too. The first document and
 place that has a window keeps it; lines covered by its later occurrences go.
 Overlapping occurrences merge, so that a repeated passage of any length goes as
 one.
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from connwatch.llm.tables import staged, with_computed
-from connwatch.llm.words import line_hashes, mix, text_bytes
+from connwatch.llm.words import line_breaks, line_hashes, mix, text_bytes
 
 WINDOW = 3
 
@@ -56,6 +57,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return ranges.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
 
 
+def _cut(text: str | None, covered: list | None) -> tuple[str, int] | None:
+    """The text without the covered lines and sentences, and how many whole lines went."""
+    if text is None or covered is None:
+        return None
+    data = text.encode()
+    raw = np.frombuffer(data, np.uint8)
+    breaks = line_breaks(raw, np.array([0, len(raw)]))
+    line = np.append(0, np.cumsum(raw[breaks] == 10))
+    kept = np.ones(len(line), bool)
+    for start, end in covered:
+        kept[start:end] = False
+    left, last = [], None
+    for i in np.flatnonzero(kept).tolist():
+        if last is not None:
+            left.append(b"\n" if line[i] > line[last] else b" ")
+        left.append(data[breaks[i - 1] + 1 if i else 0:breaks[i] if i < len(breaks) else len(data)])
+        last = i
+    return b"".join(left).decode(), int(line[-1]) + 1 - len(np.unique(line[kept]))
+
+
 def without_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
     """``docs`` with later occurrences of repeated windows cut from ``text``; ``n_chars``, if there, is set anew.
 
@@ -68,11 +89,11 @@ def without_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataF
     found = repeated_lines(docs).select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"),
                                         F.col("covered").alias("_covered"))
     marked = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    lines = F.split("text", "\n")
-    left = F.filter(lines, lambda _, i: ~F.exists("_covered", lambda x: (x.start <= i) & (i < x.end)))
-    columns = {"text": F.when(F.col("_covered").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))}
+    cut = F.udf(_cut, "text string, removed long")
+    marked = marked.withColumn("_cut", cut(F.when(F.col("_covered").isNotNull(), F.col("text")), "_covered"))
+    columns = {"text": F.coalesce("_cut.text", "text")}
     if removed:
-        columns[removed] = F.coalesce(F.aggregate("_covered", F.lit(0).cast("long"), lambda n, x: n + x.end - x.start), F.lit(0))
+        columns[removed] = F.coalesce("_cut.removed", F.lit(0).cast("long"))
     cut = marked.withColumns(columns)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 STEP = 1 << 20  # bytes hashed at a time
+LONG_LINE = 200  # bytes above which a line is cut at sentence ends
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -92,11 +93,25 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return _hashed(data, starts, _BYTE), np.searchsorted(starts, offsets)
 
 
+def line_breaks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where lines end, and in long lines the white space after each sentence."""
+    ends = np.flatnonzero(data == 10)
+    stop = (data[:-1] == ord(".")) | (data[:-1] == ord("!")) | (data[:-1] == ord("?"))
+    after = np.flatnonzero(stop & _SPACE[data[1:]] & (data[1:] != 10)) + 1
+    after = after[~np.isin(after, offsets)]
+    bounds = np.union1d(ends, offsets)
+    line = np.searchsorted(bounds, after, "right")
+    return np.union1d(ends, after[bounds[line] - bounds[line - 1] > LONG_LINE])
+
+
 def line_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of the words of every line that has any, its number in its text, and each text's first such line."""
+    """The hash of the words of every line that has any, its number in its text, and each text's first such line.
+
+    Sentences of long lines count as lines.
+    """
     starts = _first_bytes(data, offsets)
     words = _hashed(data, starts, _BYTE)
-    breaks = np.flatnonzero(data == 10)
+    breaks = line_breaks(data, offsets)
     before = np.searchsorted(breaks, offsets)
     text = np.searchsorted(offsets, starts, "right") - 1
     number = np.searchsorted(breaks, starts) - before[text]

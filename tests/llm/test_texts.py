@@ -153,6 +153,14 @@ def test_repeated_lines_equal_plain_rule(spark):
     assert sum(r.removed for r in got.values()) > 100
 
 
+def test_passages_within_long_lines_go(spark):
+    pick = random.Random(8)
+    passage, *own = [" ".join(" ".join(words(pick, 20)) + "." for _ in range(4)) for _ in range(5)]
+    texts = [f"{own[0]} {passage}", f"{own[1]} {passage} {own[2]}\nend", f"{own[3]}\n{passage}\nend"]
+    got = {r.doc_id: (r.text, r.removed) for r in without_repeated_lines(spark.createDataFrame(rows(texts), DOCS), "removed").collect()}
+    assert got == {0: (texts[0], 0), 1: (f"{own[1]} {own[2]}\nend", 0), 2: (f"{own[3]}\nend", 1)}
+
+
 def test_targets_share_the_excess(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 600), (None, 400), ("B", 0)], "source string, size long")
     got = {r.source: r.target for r in source_targets(sizes).collect()}
