@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from connwatch.llm.lexical import ranked_documents
 from connwatch.llm.line_windows import without_repeated_lines
 from connwatch.llm.main_text import with_main_text
 from connwatch.llm.mixing import mix_sources
 from connwatch.llm.near_copies import near_copies
 from connwatch.llm.packing import packed_sequences
+from connwatch.llm.subwords import read_tokenizer
+from connwatch.llm.tables import staged
+from connwatch.llm.token_links import aligned_tokens, with_pair_counts
 from connwatch.llm.tokens import context_totals, length_histogram, read_vocabulary, with_token_counts
 from connwatch.llm.top_scores import top_scores
 from connwatch.llm.toxicity import learn, with_toxicity
 from connwatch.llm.vector_links import linked_vectors
 from connwatch.llm.warc import read_archives, write_archives
+from connwatch.llm.windows import windows_in_order
 from connwatch.session import new_work_dir
 
 
@@ -77,3 +82,24 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     path = new_work_dir(spark, "archives")
     write_archives(_table(spark, tables, "pages"), path)
     return read_archives(spark, path)
+
+
+def document_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents in their order, cut into windows of up to 2,048 tokens."""
+    pieces = windows_in_order(_table(spark, tables, "documents"), read_tokenizer("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary align over every document."""
+    files = map(read_tokenizer, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = aligned_tokens(_table(spark, tables, "documents"), *files, ["doc_id"])
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    aligned = staged(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignments")
+    return with_pair_counts(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def matching_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))

@@ -21,6 +21,8 @@ _FOLD = np.arange(256)
 _FOLD[ord("A"):ord("Z") + 1] += 32
 _BYTE = np.random.default_rng(11).integers(1, 2**64, 256, np.uint64)[_FOLD]
 _BYTE[_SPACE] = 0
+# A term is a run of letters, digits and bytes above 127.
+_TERM_BYTE = np.where((np.arange(256) > 127) | np.isin(np.arange(256), list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")), _BYTE, np.uint64(0))
 _POWERS = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, np.uint64))
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -56,9 +58,9 @@ def slices(column: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, pa.Arra
         low = high
 
 
-def _first_bytes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where words start: after white space or at the start of a text."""
-    inside = ~_SPACE[data]
+def _first_bytes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = _BYTE) -> np.ndarray:
+    """Where words start: after a byte of code 0 or at the start of a text."""
+    inside = codes[data] != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
@@ -93,6 +95,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return _hashed(data, starts, _BYTE), np.searchsorted(starts, offsets)
 
 
+def term_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for terms, which white space, control characters and ASCII punctuation separate."""
+    data, offsets = text_bytes(column)
+    starts = _first_bytes(data, offsets, _TERM_BYTE)
+    return _hashed(data, starts, _TERM_BYTE), np.searchsorted(starts, offsets)
+
+
 def line_breaks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where lines end, and in long lines the white space after each sentence."""
     ends = np.flatnonzero(data == 10)
