@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
 
-KNOWN = 600_000  # words remembered by a task
+KNOWN = 250_000
 GROUP = 64
 MARKS = ".,;:!?%$&*"
 SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]]*$"""
@@ -30,18 +30,25 @@ def read_tokenizer(name: str, folder: str | None = None) -> bytes:
 
 
 class Memo:
-    """What ``compute`` makes of keys, kept for the keys seen lately."""
+    """What ``compute`` makes of keys, remembered for the keys used lately.
+
+    When ``KNOWN`` keys are known, they become the older half; those used again move on.
+    """
 
     def __init__(self, compute: Callable[[list], Iterable]):
-        self.compute, self.known = compute, {}
+        self.compute, self.known, self.older = compute, {}, {}
 
     def __call__(self, keys: list) -> list:
         if len(self.known) > KNOWN:
-            self.known = {}
+            self.known, self.older = {}, self.known
         found = list(map(self.known.get, keys))
         missing = [i for i, value in enumerate(found) if value is None]
-        new = list(dict.fromkeys(keys[i] for i in missing))
-        self.known.update(zip(new, self.compute(new)))
+        new = {keys[i]: None for i in missing}
+        if self.older:
+            moved = {key: self.older[key] for key in new if key in self.older}
+            self.known.update(moved)
+            new = [key for key in new if key not in moved]
+        self.known.update(zip(new, self.compute(list(new))))
         for i in missing:
             found[i] = self.known[keys[i]]
         return found

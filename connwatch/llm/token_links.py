@@ -9,10 +9,9 @@ a group is linked with all of the other tokenizer's tokens there.
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +25,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from connwatch.llm.subwords import GROUP, Memo, spread
 from connwatch.llm.tables import staged, with_computed
-from connwatch.llm.words import text_bytes
+from connwatch.llm.words import slices, text_bytes
 
 PAIRS = 2_000_000  # id pairs whose counts a task gets at a time
+PART = 1 << 20  # bytes of text aligned at a time
 _B = 1 << 31  # marks ids of the second tokenizer in a window's key
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 # White space beyond ASCII, by first bytes (some other characters share them) and by last two bytes.
@@ -56,66 +56,88 @@ class Aligner:
             self.bytes_a[i] = bytes(byte[c] for c in name) if all(c in byte for c in name) else name.encode()
         self.bytes_b = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-        self.sizes_a, self.sizes_b = (list(map(len, x)) for x in (self.bytes_a, self.bytes_b))
-        self.size_a, self.size_b = np.array(self.sizes_a), np.array(self.sizes_b)
+        self.size_a, self.size_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
         self.space_a, self.space_b = (np.array([y.startswith(b" ") for y in x]) for x in (self.bytes_a, self.bytes_b))
-        self.encoded, self.windows = Memo(self._encode), Memo(lambda keys: map(self._align, keys))
+        self.spelt_a, self.spelt_b = pa.array(self.bytes_a, pa.large_binary()), pa.array(self.bytes_b, pa.large_binary())
+        self.written = pa.array([f"{i}{mark}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in ",|;"], pa.large_string())
+        self.encoded, self.windows = Memo(self._encode), Memo(self._align)
 
     def _encode(self, words: list[str]) -> list[tuple[bytes, bytes]]:
         """The ids of words with the space before them; none if the tokens don't spell the word.
 
-        Words are encoded many at a time and told apart by the tokens' bytes, those with further white space one by one.
+        Words are encoded many at a time, those with further white space one by one.
         """
-        found = {}
-        plain = [word for word in words if word[1:].split() == [word[1:]]]
-        groups = [plain[i:i + GROUP] for i in range(0, len(plain), GROUP)]
-        while groups:
-            texts = ["".join(group) for group in groups]
-            sides = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)], self.b.encode(
-                [text[1:] for text in texts], num_threads=1)  # which puts a space before each
-            single = []
-            for group, text, *ids in zip(groups, texts, *sides):
-                stops = np.cumsum([len(word.encode()) for word in group])
-                parts = []
-                for own, spelt, sizes in zip(ids, (self.bytes_a, self.bytes_b), (self.size_a, self.size_b)):
-                    ends = np.cumsum(sizes[own])
-                    cuts = np.minimum(np.searchsorted(ends, stops), len(ends) - 1)
-                    if b"".join(map(spelt.__getitem__, own)) == text.encode() and (ends[cuts] == stops).all():
-                        data, cuts = np.array(own, "<u4").tobytes(), (4 * cuts + 4).tolist()
-                        parts.append([data[low:high] for low, high in zip([0, *cuts], cuts)])
-                if len(parts) == 2:
-                    found.update(zip(group, zip(*parts)))
-                elif len(group) > 1:
-                    single += [[word] for word in group]
-            if plain:
-                plain = []
-                single += [[word] for word in words if word[1:].split() != [word[1:]]]
-            groups = single
+        plain, single = [], []
+        for word in words:
+            (plain if word[1:].split() == [word[1:]] else single).append(word)
+        found, left = self._encode_groups([plain[i:i + GROUP] for i in range(0, len(plain), GROUP)])
+        found |= self._encode_groups([[word] for word in single + left])[0]
         return [found.get(word, (b"", b"")) for word in words]
 
-    def _align(self, key: bytes) -> tuple[str, int, bytes, bytes]:
-        """A window's groups as text, their number, and its linked id pairs with how often each is linked."""
-        ids = np.frombuffer(key, "<u4").tolist()
-        second = bisect_left(ids, _B)
-        links, texts, a, b = {}, [], [], []
-        end_a = end_b = 0
-        for x in ids[:second]:
-            a.append(x)
-            end_a += self.sizes_a[x]
-            while end_b < end_a:
-                y = ids[second] - _B
-                b.append(y)
-                end_b += self.sizes_b[y]
-                second += 1
-            if end_a == end_b:
-                texts.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-                times = Counter(b) if len(b) > 1 else {b[0]: 1}
-                for x, n in Counter(a).items() if len(a) > 1 else ((x, 1),):
-                    for y, m in times.items():
-                        pair = x << 16 | y
-                        links[pair] = links.get(pair, 0) + n * m
-                a, b = [], []
-        return ";".join(texts), len(texts), np.array(list(links), "<u4").tobytes(), np.array(list(links.values()), "<i8").tobytes()
+    def _encode_groups(self, groups: list[list[str]]) -> tuple[dict[str, tuple[bytes, bytes]], list[str]]:
+        """The ids of the words of each group, told apart by the tokens' bytes, and the words of groups where that fails."""
+        texts = ["".join(group) for group in groups]
+        lists = ([x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)],
+                 self.b.encode([text[1:] for text in texts], num_threads=1))  # which puts a space before each
+        _, offsets = text_bytes(pa.array(texts, pa.string()))
+        sides, right = [], np.ones(len(groups), bool)
+        for ids, spelt, size in zip(lists, (self.spelt_a, self.spelt_b), (self.size_a, self.size_b)):
+            group = np.repeat(np.arange(len(groups)), list(map(len, ids)))
+            ids = np.fromiter(chain.from_iterable(ids), "<u4", len(group))
+            right &= np.bincount(group, size[ids], len(groups)) == np.diff(offsets)
+            sides.append((group, ids, spelt, size))
+        while True:
+            words = [word for group, same in zip(groups, right.tolist()) if same for word in group]
+            data, stops = text_bytes(pa.array(words, pa.string()))
+            parts, wrong = [], []
+            for group, ids, spelt, size in sides:
+                group, ids = group[right[group]], ids[right[group]]
+                ends = np.append(0, np.cumsum(size[ids]))
+                cuts = np.searchsorted(ends, stops)
+                differ = np.flatnonzero(np.frombuffer(spelt.take(pa.array(ids)).buffers()[2] or b"", np.uint8) != data)
+                wrong += [differ, stops[ends[cuts] != stops]]
+                joined, cuts = ids.tobytes(), (4 * cuts).tolist()
+                parts.append([joined[low:high] for low, high in zip(cuts, cuts[1:])])
+            wrong = np.concatenate(wrong)
+            if not len(wrong):
+                return dict(zip(words, zip(*parts))), [word for group, same in zip(groups, right.tolist()) if not same for word in group]
+            kept = np.flatnonzero(right)
+            right[kept[np.searchsorted(np.cumsum(np.diff(offsets)[kept]), wrong, "right")]] = False
+
+    def _align(self, keys: list[bytes]) -> Iterator[tuple[str, int, bytes]]:
+        """Of each window its groups as text, their number, and the id pairs linked, repeated ones as often as they are."""
+        if not keys:
+            return iter(())
+        ids, tokens = np.frombuffer(b"".join(keys), "<u4"), np.fromiter(map(len, keys), np.int64, len(keys)) // 4
+        second = ids >= _B
+        window = np.repeat(np.arange(len(keys)), tokens)
+        own = ids.astype(np.int64) & (_B - 1)
+        sides = [np.flatnonzero(~second), np.flatnonzero(second)]
+        ends = [np.cumsum(size[own[at]]) for size, at in zip((self.size_a, self.size_b), sides)]
+        closed = np.zeros(ends[0][-1] + 1, np.uint8)
+        closed[ends[0]] = 1
+        closed[ends[1]] += 1
+        last = [closed[end] == 2 for end in ends]  # of the tokens of each side, those that end a group
+        sizes_a, sizes_b = (np.diff(np.flatnonzero(x), prepend=-1) for x in last)
+
+        # The tokens group by group, each as its number and the mark after it.
+        group = [np.cumsum(x) - x for x in last]
+        before_a, before_b = np.cumsum(sizes_a) - sizes_a, np.cumsum(sizes_b) - sizes_b
+        places = np.arange(len(group[0])) + before_b[group[0]], np.arange(len(group[1])) + (before_a + sizes_a)[group[1]]
+        written = np.empty(len(ids), np.int64)
+        written[places[0]] = own[sides[0]] * 3 + last[0]
+        written[places[1]] = own[sides[1]] * 3 + 2 * last[1]
+        text = self.written.take(pa.array(written))
+        text_ends = np.frombuffer(text.buffers()[1], np.int64)[np.cumsum(tokens)]
+        text = text.buffers()[2].to_pybytes().decode()
+
+        n = sizes_b[group[0]]
+        pairs = np.repeat(own[sides[0]] << 16, n) | own[sides[1]][np.arange(n.sum()) + np.repeat(before_b[group[0]] - np.cumsum(n) + n, n)]
+        pair_ends = 4 * np.append(0, np.cumsum(np.bincount(window[sides[0]], n, len(keys)).astype(np.int64)))
+        groups = np.bincount(window[sides[0]], last[0], len(keys)).astype(np.int64)
+        pairs, text_ends, pair_ends = pairs.astype("<u4").tobytes(), text_ends.tolist(), pair_ends.tolist()
+        texts = (text[low:high - 1] for low, high in zip([0, *text_ends], text_ends))
+        return zip(texts, groups.tolist(), (pairs[low:high] for low, high in zip(pair_ends, pair_ends[1:])))
 
     def _tokens(self, texts: pa.Array) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """For each tokenizer all ids, and how many each text has.
@@ -144,11 +166,12 @@ class Aligner:
         return tuple(sides)
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
+        """The columns of ``aligned_tokens`` that follow from the texts."""
         (a, n_a), (b, n_b) = self._tokens(texts)
         # Where tokens with a space before them begin, and where texts do, for both tokenizers.
         begins_a, begins_b = (np.cumsum(sizes) - sizes for sizes in (self.size_a[a], self.size_b[b]))
         firsts_a, firsts_b = ((np.cumsum(n) - n)[n > 0] for n in (n_a, n_b))
-        kind = np.zeros(int(begins_a[-1]) + 1 if len(a) else 0, np.uint8)
+        kind = np.zeros(int(max(begins_a[-1], begins_b[-1])) + 1 if len(a) else 0, np.uint8)
         kind[begins_a[self.space_a[a]]] = 1
         kind[begins_b[self.space_b[b]]] += 1
         kind[begins_a[firsts_a]] = 2
@@ -160,7 +183,7 @@ class Aligner:
         offsets = 4 * np.append(edges_a + edges_b, len(keys))
         windows = pa.Array.from_buffers(pa.large_binary(), len(edges_a), [None, pa.py_buffer(offsets), pa.py_buffer(keys)]).dictionary_encode()
         codes = windows.indices.to_numpy()
-        names, groups, pairs, times = zip(*self.windows(windows.dictionary.to_pylist())) if len(edges_a) else ((),) * 4
+        names, groups, pairs = zip(*self.windows(windows.dictionary.to_numpy(zero_copy_only=False).tolist())) if len(edges_a) else ((),) * 3
 
         ends = np.searchsorted(edges_a, np.append(0, np.cumsum(n_a)))
         text = np.repeat(np.arange(len(texts)), np.diff(ends))
@@ -169,8 +192,7 @@ class Aligner:
         n_groups = np.bincount(text, np.array(groups, np.int64)[codes], len(texts)).astype(np.int64)
         sizes = np.fromiter(map(len, pairs), np.int64, len(pairs)) // 4
         linked = np.repeat(text, sizes[codes]) << 32 | spread(codes, sizes, np.frombuffer(b"".join(pairs), "<u4"))
-        linked, place = np.unique(linked, return_inverse=True)
-        times = np.bincount(place, spread(codes, sizes, np.frombuffer(b"".join(times), "<i8")), len(linked)).astype("<i8")
+        linked, times = np.unique(linked, return_counts=True)
         cuts = np.searchsorted(linked, np.arange(len(texts) + 1) << 32)
         n_links = np.bincount(linked >> 32, times, len(texts)).astype(np.int64)
         lists = [[x[low:high].tobytes() for low, high in zip(cuts[:-1], cuts[1:])] for x in (linked.astype("<u4"), times)]
@@ -183,7 +205,8 @@ def _aligner(a: bytes, b: bytes) -> Aligner:
 
 
 def _aligned(a: bytes, b: bytes, texts: pa.Array) -> list[pa.Array]:
-    return _aligner(a, b)(texts)
+    parts = [_aligner(a, b)(part) for _, part in slices(texts, PART)]
+    return [pa.concat_arrays(columns) for columns in zip(*parts)]
 
 
 def aligned_tokens(docs: DataFrame, a: bytes, b: bytes, keep: list[str]) -> DataFrame:
