@@ -2,21 +2,25 @@
 
 Layout under the store root::
 
-    log/attempt=<attempt>/table_name=<normal|anomaly>/part-*.parquet
-    rejects|alerts|ledger/attempt=<attempt>/part-*.parquet
-    commits/part-*.parquet                 (write_id, attempt, committed_at)
+    data/part=<records|rejects|alerts>/attempt=<attempt>/table_name=<normal|anomaly>/part-*.parquet
+    commits/part-*.parquet                 (write_id, attempt, committed_at; next offsets)
     snapshots/<snapshot>/table_name=<normal|anomaly>/part-*.parquet
     snapshot_writes/<snapshot>/            (write_id, attempt) that the snapshot holds
     snapshot_index/part-*.parquet          (snapshot, created_at)
 
 A write (one import file, one micro-batch) has a ``write_id``. One call of
-``write`` may carry several; all their rows go to the folder of one attempt, and
-only then are the writes committed. Readers take each write's latest committed
-attempt, so repeating a write (an import of a corrected file, a replayed
+``write`` may carry several; the records, rejects and alerts of all of them are
+one partitioned write to the folders of one attempt. Only then are the writes
+committed, in one more file that also holds the offsets they reached: a write's
+data and its offsets become visible together. Readers take each write's latest
+committed attempt, so repeating a write (an import of a corrected file, a replayed
 micro-batch) replaces all of its rows, and an attempt that broke off is never
 seen. Nothing is updated in place; the current rows are resolved at read time
 (latest ``write_seq`` per key, see ``operators.keyed``).
 
+Records are stored in order of id, newest first. A snapshot's files hold ranges of
+ids, so that a search for an id skips the others by their statistics.
+
 Compaction writes the resolved rows of the writes committed when it starts as a
 new snapshot, with a list of those writes, and only then adds it to the index.
 Readers take the newest snapshot, without rows whose write was repeated since,
@@ -31,19 +35,30 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from connwatch.operators.keyed import resolve_latest
-from connwatch.schema import STORE_KEY
+from connwatch.schema import STORE_KEY, STORED_SCHEMA
 
 # Latest write per key: source time, then log position, then the time of the write.
 ORDER = ["write_seq", "src_partition", "src_offset", "written_at"]
 WRITE = ["write_id", "attempt"]
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+# Columns that rejects and alerts have and records lack.
+MESSAGE_COLUMNS = {"topic": "string", "partition": "integer", "offset": "long", "reason": "string", "raw_value": "string",
+                   "attack_type": "string", "text": "string"}
+# All columns that a stored row may have.
+ROWS = T.StructType(list(STORED_SCHEMA.fields))
+for _name, _kind in {"write_id": "string", "src_partition": "integer", "src_offset": "long", "record_id": "long", "import_name": "string",
+                     "line_no": "long", **MESSAGE_COLUMNS, "attempt": "string"}.items():
+    ROWS.add(_name, _kind)
+COMMITS = "write_id string, attempt string, committed_at timestamp, topic string, partition int, next_offset bigint, write_seq bigint, rows bigint"
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The table in ``path``, if there is one; with a ``schema``, no file is opened to find it out."""
     try:
-        return spark.read.option("mergeSchema", "true").parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException:
         return None
 
@@ -76,43 +91,70 @@ class KeyedStore:
         """Replace all that the writes in ``write_ids`` (column ``write_id``) hold.
 
         Every part carries ``write_id``; records also ``table_name``, the key and
-        ``write_seq``. Parts are written in the order of the arguments.
+        ``write_seq``.
         """
-        attempt = _stamp()
-        if records is not None:
-            for c in ("src_partition", "src_offset"):
-                if c not in records.columns:
-                    records = records.withColumn(c, F.lit(None).cast("int" if c == "src_partition" else "bigint"))
-        parts = {"log": records, "rejects": rejects, "alerts": alerts, "ledger": ledger}
-        for name, part in parts.items():
+        rows = None
+        for name, part in {"records": records, "rejects": rejects, "alerts": alerts}.items():
             if part is not None:
-                folders = ["attempt", "table_name"] if name == "log" else ["attempt"]
-                part.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(*folders).parquet(f"{self.root}/{name}")
-        committed = write_ids.select("write_id").distinct().select(
-            "write_id", F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at"))
-        committed.write.mode("append").parquet(f"{self.root}/commits")
+                part = part.withColumn("part", F.lit(name))
+                rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+        self.commit(write_ids, self.write_rows(rows), ledger)
+
+    def write_rows(self, rows: DataFrame) -> str:
+        """Write rows of all parts, told apart by ``part``, in one job; nobody sees them before their attempt, returned here, is committed."""
+        attempt = _stamp()
+        unknown = set(rows.columns) - set(ROWS.names) - {"part"}
+        if unknown:
+            raise ValueError(f"the store has no columns {sorted(unknown)}")
+        rows = rows.withColumn("attempt", F.lit(attempt)).select(
+            "part", *(F.col(f.name).cast(f.dataType).alias(f.name) for f in ROWS.fields if f.name in (*rows.columns, "attempt", "table_name")))
+        folders = ["part", "attempt", "table_name"]
+        order = [c for c in STORE_KEY if c in rows.columns]
+        rows = rows.sortWithinPartitions(*folders, *(F.col(c).desc() if c == "trans_time" else c for c in order))
+        rows.write.mode("append").partitionBy(*folders).parquet(f"{self.root}/data")
+        return attempt
+
+    def commit(self, write_ids: DataFrame, attempt: str, ledger: DataFrame | None = None) -> None:
+        """Make an attempt's rows visible, and with them the offsets in ``ledger``."""
+        committed = write_ids.select("write_id").distinct()
+        if ledger is not None:
+            committed = committed.unionByName(ledger.drop("committed_at"), allowMissingColumns=True)
+        committed.withColumns({"attempt": F.lit(attempt), "committed_at": F.current_timestamp()}).repartition(1).write.mode(
+            "append").parquet(f"{self.root}/commits")
+
+    def attempt_rows(self, attempt: str) -> DataFrame:
+        """All that ``write_rows`` wrote under one attempt."""
+        return self.spark.read.schema(ROWS).option("basePath", f"{self.root}/data").parquet(f"{self.root}/data/part=*/attempt={attempt}")
 
     # ------------------------------------------------------------ reads
     def commits(self) -> DataFrame | None:
         """The latest committed attempt of every write."""
-        commits = _read_or_none(self.spark, f"{self.root}/commits")
+        commits = _read_or_none(self.spark, f"{self.root}/commits", COMMITS)
         return None if commits is None else commits.groupBy("write_id").agg(F.max("attempt").alias("attempt"))
 
-    def _committed(self, name: str) -> DataFrame | None:
-        rows, commits = _read_or_none(self.spark, f"{self.root}/{name}"), self.commits()
+    def _data(self, part: str) -> DataFrame | None:
+        rows = _read_or_none(self.spark, f"{self.root}/data/part={part}", ROWS)
+        return rows.drop(*MESSAGE_COLUMNS) if rows is not None and part == "records" else rows
+
+    def _committed(self, rows: DataFrame | None) -> DataFrame | None:
+        commits = self.commits()
         return None if rows is None or commits is None else rows.join(commits, WRITE, "left_semi")
 
     def log(self) -> DataFrame | None:
-        return self._committed("log")
+        return self._committed(self._data("records"))
 
     def rejects(self) -> DataFrame | None:
-        return self._committed("rejects")
+        return self._committed(self._data("rejects"))
 
     def alerts(self) -> DataFrame | None:
-        return self._committed("alerts")
+        return self._committed(self._data("alerts"))
 
     def ledger(self) -> DataFrame | None:
-        return self._committed("ledger")
+        """The offsets that writes reached, with what else was committed with them; None if none were."""
+        commits = _read_or_none(self.spark, f"{self.root}/commits", COMMITS)
+        rows = self._committed(commits)
+        rows = None if rows is None else rows.where("next_offset IS NOT NULL OR rows IS NOT NULL")
+        return None if rows is None or rows.isEmpty() else rows
 
     def latest_snapshot(self) -> str | None:
         index = _read_or_none(self.spark, f"{self.root}/snapshot_index")
@@ -124,7 +166,7 @@ class KeyedStore:
 
     def _merged(self, commits: DataFrame | None) -> tuple[DataFrame | None, bool]:
         """The rows that ``commits`` stand for, and whether they are resolved already."""
-        log, name = _read_or_none(self.spark, f"{self.root}/log"), self.latest_snapshot()
+        log, name = self._data("records"), self.latest_snapshot()
         if log is None or commits is None:
             return None, True
         if name is None:
@@ -156,7 +198,8 @@ class KeyedStore:
         rows, resolved = self._merged(self.spark.read.parquet(f"{self.root}/snapshot_writes/{name}"))
         if not resolved:
             rows = resolve_latest(rows, STORE_KEY, [c for c in ORDER if c in rows.columns])
-        rows.write.partitionBy("table_name").parquet(f"{self.root}/snapshots/{name}")
+        ordered = rows.repartitionByRange("table_name", "id").sortWithinPartitions("table_name", "id", F.col("trans_time").desc())
+        ordered.write.partitionBy("table_name").parquet(f"{self.root}/snapshots/{name}")
         entry = self.spark.createDataFrame([(name,)], "snapshot string").withColumn("created_at", F.current_timestamp())
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/snapshot_index")
         return name

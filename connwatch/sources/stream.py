@@ -20,28 +20,35 @@ from connwatch.schema import ENVELOPE_SCHEMA
 
 
 def read_envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                         schema=ENVELOPE_SCHEMA) -> DataFrame:
-    """Stream the envelope files under ``path`` (oldest first)."""
+                         schema=ENVELOPE_SCHEMA, max_bytes_per_trigger: str | None = None) -> DataFrame:
+    """Stream the envelope files under ``path`` (oldest first).
+
+    A micro-batch takes at most so many files, or files of about so many bytes
+    (``"1g"``), so that a backlog is worked off in several.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      max_offsets_per_trigger: int | None = None, fail_on_data_loss: bool = True) -> DataFrame:
     """Subscribe to one Kafka topic; the envelope columns match the file form.
 
     ``starting_offsets`` is "earliest", "latest" or a JSON map from
     ``operators.offsets.kafka_starting_offsets_json``; an existing checkpoint
-    takes priority over it, as Spark's Kafka source does.
+    takes priority over it, as Spark's Kafka source does. If messages that were
+    never read are gone, the stream fails unless ``fail_on_data_loss`` is off.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import time
+
 from pyspark.sql import functions as F
 
 from connwatch.operators.messages import prepare
@@ -56,6 +59,47 @@ def test_replayed_batch_changes_nothing(spark, small, work):
     assert det.store.log().count() == logged
 
 
+def test_a_source_that_can_seek_is_handed_the_ledger(spark, small, work):
+    """Stands in for a message bus: a function that opens the stored feed at the positions it gets."""
+    from connwatch.sources.stream import read_envelope_stream
+
+    version = streams._train_forest(spark, small, work)
+    det = Detector(spark, f"{work}/store", f"{work}/models", Tables(spark, small).attack_dictionary(), version=version)
+    feed = Tables(spark, small).feed_messages().where("topic = 'netconn.v1'")
+    asked = []
+
+    def open_source(start: str):
+        asked.append(start)
+        stream = read_envelope_stream(spark, f"{small}/feed_messages.*")
+        if start == "earliest":
+            return stream.where("partition < 3 AND offset < 40")
+        first = F.create_map(*(F.lit(x) for p, o in json.loads(start)["netconn.v1"].items() for x in (int(p), o)))
+        return stream.where(F.col("offset") >= first[F.col("partition")])
+
+    for checkpoint in ("one", "two"):
+        det.start(open_source, f"{work}/{checkpoint}", partitions=range(12)).awaitTermination()
+    held = {r.partition: r.n for r in feed.where("partition < 3 AND offset < 40").groupBy("partition").agg(
+        (F.max("offset") + 1).alias("n")).collect()}
+    assert asked[0] == "earliest"
+    assert json.loads(asked[1]) == {"netconn.v1": {str(p): held.get(p, -2) for p in range(12)}}
+    valid = prepare(feed).where("reason IS NULL").select("id").distinct()
+    assert _same(det.detected().select("id").distinct(), valid, drop=())
+
+
+def test_small_batches_keep_up_with_the_interval(spark, small, work):
+    """Batches arrive every five seconds; the first one also compiles code."""
+    version = streams._train_forest(spark, small, work)
+    det = Detector(spark, f"{work}/store", f"{work}/models", Tables(spark, small).attack_dictionary().cache(), version=version)
+    feed = Tables(spark, small).feed_messages()
+    took = []
+    for i in range(4):
+        began = time.monotonic()
+        det.process_batch(feed.where(F.col("offset") % 4 == i), f"run-{i:010d}")
+        took.append(time.monotonic() - began)
+    print("seconds a batch:", [round(x, 1) for x in took])
+    assert min(took[1:]) < 5
+
+
 def test_backfilled_halves_equal_the_whole(spark, small, work):
     feed = Tables(spark, small).feed_messages().where("topic = 'netconn.v1'")
     middle = feed.agg(F.expr("percentile(unix_seconds(timestamp), 0.5)").cast("timestamp")).first()[0]
