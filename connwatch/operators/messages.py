@@ -26,6 +26,18 @@ from connwatch.schema import CATEGORICAL, MESSAGE_SCHEMA, NUMERIC
 _PARSE_SCHEMA = T.ArrayType(MESSAGE_SCHEMA)
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
+# A bare number after the colon of a field, and, from one such number to the next, all that stands between: strings
+# as a whole, so that numbers in them don't count, and anything else.
+_BARE = r'"\s*:\s*-?[0-9]'
+_UP_TO_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-(?![0-9]))*+)'
+    r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])')
+
+
+def quote_numbers(json: Column) -> Column:
+    """JSON text with its bare numbers as strings, spelt as they were sent (a parser would turn 1.50 into 1.5)."""
+    return F.when(json.rlike(_BARE), F.regexp_replace(json, _UP_TO_NUMBER, '$1"$2"')).otherwise(json)
+
 
 def payload_text(value: Column) -> Column:
     """The payload as UTF-8 text (binary values are decoded, text passes through)."""
@@ -38,7 +50,7 @@ def decode(envelopes: DataFrame, value: str = "value", keep_raw: bool = False) -
     With ``keep_raw`` the payload text is kept as ``raw_value``.
     """
     text = payload_text(F.col(value))
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), quote_numbers(text), F.lit("]")), _PARSE_SCHEMA, _PARSE_OPTIONS)
     braced = F.startswith(strip_space(text), F.lit("{")) & F.endswith(strip_space(text), F.lit("}"))
     df = compute_once(envelopes, F.struct(text.alias("_text"), braced.alias("_braced"), parsed.alias("_all")))
     one = F.when(F.col("_braced") & (F.size("_all") == 1), F.element_at("_all", 1))

@@ -122,3 +122,21 @@ def test_infinity_has_no_plus_sign(spark):
     ids = spark.range(2000).select(F.col("id").cast("string").alias("id"))
     sides = ids.select(split_side(F.col("id"), train_fraction=0.7).alias("a"), split_side(F.col("id"), train_fraction=0.704).alias("b"))
     assert sides.where("a = 'test' AND b = 'train'").count() > 0  # those of bucket 70
+
+
+def test_bare_numbers_keep_their_spelling(spark):
+    """Payloads made up for this test."""
+    long = "x1, " * 20_000
+    payloads = [
+        ('{"id": "a:1, 2", "duration": 1.50, "hot":1e2 ,"flag": "\\\\", "count": -0}', ("a:1, 2", "1.50", "1e2", "\\", "-0", False)),
+        ('{"id": "say \\": 5,", "duration": 12345678901234567890.10, "x": [1, {"y": 2}], "count": 7}',
+         ('say ": 5,', "12345678901234567890.10", None, None, "7", False)),
+        ('{"id": "' + long + '", "duration": 3.00}', (long, "3.00", None, None, None, False)),
+        ('{"id": "a", "duration": 01}', (None, None, None, None, None, True)),
+        ('{"id": "a", "duration": 1.}', (None, None, None, None, None, True)),
+        ('{"id": "a", "duration": 1} 5', (None, None, None, None, None, True)),
+        ("5", (None, None, None, None, None, True)),
+    ]
+    rows = spark.createDataFrame([(i, p.encode(), None) for i, (p, _) in enumerate(payloads)], "i int, value binary, timestamp timestamp")
+    got = decode(rows).orderBy("i").select("id", "duration", "hot", "flag", "count", "is_corrupt").collect()
+    assert [tuple(r) for r in got] == [wanted for _, wanted in payloads]
