@@ -8,12 +8,14 @@ to get the centres:
   Euclidean distance, random initial centres, at most 30 iterations, fixed
   seed); k = 1 is the mean.
   Its cost grows with rows x k, and k grows with the data.
-* ``sharded_undersample``: the normal rows are split into hash shards of
-  ``record_id``; each shard gets a share of k proportional to its size
-  (largest remainder, shares summing to k) and is clustered alone inside one
-  ``applyInPandas`` task with NumPy. Cost is rows x k / shards and no shard
-  needs the others, so it scales out. It approximates one global clustering
-  and is labelled as such by its ``shard`` column.
+* ``sharded_undersample``: the normal rows are split into shards; each shard gets
+  a share of k proportional to its size (largest remainder, shares summing to k)
+  and is clustered alone inside one task with NumPy. Cost is rows x k / shards and
+  no shard needs the others, so it scales out. It approximates one global
+  clustering and is labelled as such by its ``shard`` column. Shards are drawn by a
+  hash of ``record_id``, or, closer to one global clustering, hold neighbouring
+  rows. If there are many rows for each centre, shards of bounded size are first
+  summed up as weighted centres, and those are clustered.
 """
 
 from __future__ import annotations
@@ -28,9 +30,15 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from connwatch.session import new_work_dir
+
 KMEANS_MAX_ITER = 30
 # Rows x centres that a shard should stay within.
 SHARD_COST = 5_000_000
+# Rows that one task clusters at most, and the centres that stand in for so many rows where k is small.
+SHARD_ROWS, SUMMARY = 50_000, 256
+# Neighbours are found by the order of the slots that vary most; they decide most of a squared distance.
+ORDER_SLOTS = 4
 
 
 def centroid_undersample(normal: DataFrame, k: int, seed: int = 42, features: str = "features") -> DataFrame:
@@ -78,8 +86,24 @@ def _shard_shares(counts: dict[int, int], k: int) -> dict[int, int]:
     return shares
 
 
-def _kmeans_numpy(x: np.ndarray, k: int, seed: int, max_iter: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's k-means with k-means++ seeding; returns (centres, assignment)."""
+def _shares_by_spread(shards: dict[int, tuple[int, float]], k: int) -> dict[int, int]:
+    """Split k over shards of (rows, sum of squares around their mean), so that the few far-off rows get centres too.
+
+    The cube root is the best split where rows differ mostly along one line, as byte counts make them.
+    """
+    shares, order = {}, sorted(shards, key=lambda s: (-shards[s][1], s))
+    weight = sum(x ** (1 / 3) for _, x in shards.values())
+    for i, s in enumerate(order):
+        rows, own = shards[s][0], shards[s][1] ** (1 / 3)
+        later = len(order) - i - 1
+        wanted = round(k * own / weight) if weight > 0 else k // (later + 1)
+        shares[s] = min(rows, max(1, min(wanted, k - later)))
+        k, weight = k - shares[s], weight - own
+    return shares
+
+
+def _kmeans_numpy(x: np.ndarray, weight: np.ndarray, k: int, seed: int, max_iter: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's k-means over weighted rows with k-means++ seeding; returns (centres, assignment)."""
     n = x.shape[0]
     rng = np.random.default_rng(seed)
     uniq = np.unique(x, axis=0)
@@ -89,15 +113,15 @@ def _kmeans_numpy(x: np.ndarray, k: int, seed: int, max_iter: int) -> tuple[np.n
     def sqdist(c: np.ndarray) -> np.ndarray:
         return np.maximum(sq[:, None] + (c * c).sum(axis=1)[None, :] - 2.0 * x @ c.T, 0.0)
 
-    centres = [x[rng.integers(n)]]
-    d2 = sqdist(np.array(centres))[:, 0]
+    centres = [x[rng.choice(n, p=weight / weight.sum())]]
+    d2 = sqdist(np.array(centres))[:, 0] * weight
     for _ in range(1, k):
         total = d2.sum()
         if total <= 0:
             break
         pick = rng.choice(n, p=d2 / total)
         centres.append(x[pick])
-        d2 = np.minimum(d2, sqdist(x[pick][None, :])[:, 0])
+        d2 = np.minimum(d2, sqdist(x[pick][None, :])[:, 0] * weight)
     c = np.array(centres)
     assign = np.zeros(n, dtype=np.int64)
     for it in range(max_iter):
@@ -107,57 +131,83 @@ def _kmeans_numpy(x: np.ndarray, k: int, seed: int, max_iter: int) -> tuple[np.n
         assign = assign_new
         order = np.argsort(assign, kind="stable")
         used, starts = np.unique(assign[order], return_index=True)
-        sums = np.add.reduceat(x[order], starts, axis=0)
-        counts = np.diff(np.append(starts, n)).astype(float)
-        c[used] = sums / counts[:, None]
+        sums = np.add.reduceat(x[order] * weight[order, None], starts, axis=0)
+        c[used] = sums / np.add.reduceat(weight[order], starts)[:, None]
     assign = np.argmin(sqdist(c), axis=1)
     return c, assign
 
 
+def _clustered(rows: DataFrame, shards: int, seed: int) -> DataFrame:
+    """(shard, local_id, features, members): the centres of each shard of ``rows`` (shard, k, x, weight)."""
+    def cluster(pdf: pd.DataFrame) -> pd.DataFrame:
+        shard = int(pdf["shard"].iloc[0])
+        x, weight = np.vstack(pdf["x"].to_numpy()).astype(float), pdf["weight"].to_numpy(float)
+        centres, assign = _kmeans_numpy(x, weight, int(pdf["k"].iloc[0]), seed + shard, KMEANS_MAX_ITER)
+        members = np.bincount(assign, weight, minlength=centres.shape[0])
+        keep = members > 0
+        return pd.DataFrame({"shard": shard, "local_id": np.arange(int(keep.sum())), "features": [list(map(float, c)) for c in centres[keep]],
+                             "members": members[keep].round().astype("int64")})
+
+    # One task per shard: an explicit range repartition keeps adaptive execution
+    # from merging the (small) shards into one task that would cluster them in turn.
+    return rows.repartitionByRange(shards, "shard").groupBy("shard").applyInPandas(
+        cluster, "shard int, local_id int, features array<double>, members bigint")
+
+
+def _kept(df: DataFrame, purpose: str) -> DataFrame:
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _by_neighbours(rows: DataFrame, shards: int) -> DataFrame:
+    """``rows`` with a ``shard`` that holds rows near each other, about equally many in each."""
+    spread = rows.select(Summarizer.variance(array_to_vector("x")).alias("v")).first()["v"].toArray()
+    slots = np.argsort(-spread, kind="stable")[:ORDER_SLOTS].tolist()
+    ordered = rows.repartitionByRange(shards, *(F.element_at("x", i + 1) for i in slots), F.xxhash64("rid"))
+    return _kept(ordered.withColumn("shard", F.spark_partition_id()), "neighbours")
+
+
 def sharded_undersample(normal: DataFrame, k: int, shards: int | None = None, seed: int = 42,
-                        id_col: str = "record_id", features: str = "features") -> DataFrame:
-    """Approximate centroid undersampling: cluster hash shards of ``normal`` separately.
+                        id_col: str = "record_id", features: str = "features", neighbours: bool = False) -> DataFrame:
+    """Approximate centroid undersampling: cluster shards of ``normal`` separately.
 
     Output: centroid_id, shard, features (array), label 0, members (rows of the
-    shard nearest that centre). Centre ids are numbered shard by shard.
+    shard nearest that centre). Centre ids are numbered shard by shard. Shards
+    are drawn by a hash or, with ``neighbours``, hold rows that are near each other.
     """
     spark = normal.sparkSession
     rows = normal.select(
-        F.col(id_col).alias("rid"), vector_to_array(F.col(features)).alias("x")
-    )
+        F.col(id_col).cast("string").alias("rid"), vector_to_array(F.col(features)).alias("x"), F.lit(1).cast("bigint").alias("weight"))
     n_total = rows.count()
     if k <= 0 or n_total == 0:
         return spark.createDataFrame([], "centroid_id int, shard int, features array<double>, label double, members bigint")
+
+    def drawn(count: int) -> DataFrame:
+        return rows.withColumn("shard", F.pmod(F.xxhash64("rid"), F.lit(count)).cast("int"))
+
+    while n_total > SHARD_ROWS * k:
+        parts = math.ceil(1.1 * n_total / SHARD_ROWS)  # drawn shards differ a little in size
+        centres = _clustered(drawn(parts).withColumn("k", F.lit(SUMMARY)), parts, seed)
+        rows = _kept(centres.select(F.concat_ws("-", "shard", "local_id").alias("rid"), F.col("features").alias("x"),
+                                    F.col("members").alias("weight")), "centres")
+        n_total = rows.count()
     if shards is None:
-        shards = max(4, math.ceil(n_total / 50_000), shards_for(n_total, k))
+        shards = max(4, math.ceil(n_total / SHARD_ROWS), shards_for(n_total, k))
+        if neighbours:  # one of which may get as many centres as it has rows
+            shards = max(shards, math.ceil(n_total / math.sqrt(SHARD_COST)))
     shards = min(shards, k)  # every shard keeps its rows in at least one centre
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64(F.col("rid").cast("string")), F.lit(shards)).cast("int"))
-    # Per-shard row counts: one small row per shard reaches the driver to split k.
-    counts = {r["shard"]: r["n"] for r in rows.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
-    shares = _shard_shares(counts, min(k, n_total))
+    rows = _by_neighbours(rows, shards) if neighbours and shards > 1 else drawn(shards)
+    # One small row per shard reaches the driver to split k.
+    if neighbours:
+        spread = F.aggregate(vector_to_array("v"), F.lit(0.0), lambda total, x: total + x) * F.col("n")
+        found = rows.groupBy("shard").agg(Summarizer.variance(array_to_vector("x"), F.col("weight").cast("double")).alias("v"), F.count("*").alias("n"))
+        shares = _shares_by_spread({r["shard"]: (r["n"], max(0.0, r["s"])) for r in found.select("shard", "n", spread.alias("s")).collect()}, min(k, n_total))
+    else:
+        counts = {r["shard"]: r["n"] for r in rows.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
+        shares = _shard_shares(counts, min(k, n_total))
     share_df = spark.createDataFrame(sorted(shares.items()), "shard int, k int")
-
-    def cluster(pdf: pd.DataFrame) -> pd.DataFrame:
-        shard = int(pdf["shard"].iloc[0])
-        kk = int(pdf["k"].iloc[0])
-        x = np.vstack(pdf["x"].to_numpy()).astype(float)
-        centres, assign = _kmeans_numpy(x, kk, seed + shard, KMEANS_MAX_ITER)
-        members = np.bincount(assign, minlength=centres.shape[0])
-        keep = members > 0
-        return pd.DataFrame(
-            {
-                "shard": shard,
-                "local_id": np.arange(int(keep.sum())),
-                "features": [list(map(float, c)) for c in centres[keep]],
-                "members": members[keep].astype("int64"),
-            }
-        )
-
-    # One task per shard: an explicit range repartition keeps adaptive execution
-    # from merging the (small) shards into one task that would cluster them in turn.
-    out = rows.join(F.broadcast(share_df), "shard").repartitionByRange(shards, "shard").groupBy("shard").applyInPandas(
-        cluster, "shard int, local_id int, features array<double>, members bigint"
-    )
+    out = _clustered(rows.join(F.broadcast(share_df), "shard"), shards, seed)
     # Ids are unique without a global ranking: shard * (largest share) + position in the shard.
     stride = max(1, max(shares.values(), default=1))
     return out.select(
@@ -187,7 +237,7 @@ def balance_classes(train: DataFrame, k: int | None = None, method: str = "exact
     normal rows are not the majority, ``train`` is returned unchanged. The
     output has ``id_col`` (null for centres), ``label`` and ``features``
     (a vector). ``method`` is "exact" (one MLlib k-means, whose cost grows with
-    rows x k) or "sharded", which suits any size.
+    rows x k) or "sharded", which suits any size and clusters neighbouring rows.
     """
     counts = {
         r["is_attack"]: r["n"]
@@ -200,7 +250,7 @@ def balance_classes(train: DataFrame, k: int | None = None, method: str = "exact
     k = attacks if k is None else k
     normal = train.where(F.col(label) == 0)
     if method == "sharded":
-        centres = sharded_undersample(normal, k, shards, seed, id_col, features)
+        centres = sharded_undersample(normal, k, shards, seed, id_col, features, neighbours=True)
     else:
         centres = centroid_undersample(normal, k, seed, features)
     centre_rows = centres.select(

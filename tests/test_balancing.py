@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from connwatch.operators import sampling
 from connwatch.operators.sampling import centroid_undersample, sharded_undersample
 
 
@@ -21,3 +25,34 @@ def test_members_sum_to_the_rows(spark, k):
 def test_exact_centres_start_at_distinct_points(spark):
     rows = spark.range(60).select(array_to_vector(F.array((F.col("id") % 12).cast("double"))).alias("features"))
     assert {r.features[0] for r in centroid_undersample(rows, 12).collect()} == set(map(float, range(12)))
+
+
+def _rows(spark, n: int):
+    """Points in clusters of different size, one slot with a heavy tail as byte counts have."""
+    draw = np.random.default_rng(3)
+    x = np.column_stack([np.round(draw.pareto(1.2, n) * 100), draw.normal(size=n) + 10 * draw.integers(0, 5, n), draw.normal(size=n)])
+    return x, spark.createDataFrame([(i, Vectors.dense(v)) for i, v in enumerate(x.tolist())], ["record_id", "features"]).repartition(4)
+
+
+def _cost(x, centres) -> float:
+    c = np.array([r.features for r in centres])
+    return float(np.maximum((x * x).sum(1)[:, None] + (c * c).sum(1) - 2 * x @ c.T, 0).min(1).sum())
+
+
+def test_shards_of_neighbours_come_close_to_one_clustering(spark):
+    x, rows = _rows(spark, 4000)
+    whole = sampling._kmeans_numpy(x, np.ones(len(x)), 1500, 1, 30)[0]
+    drawn, near = (sampling.sharded_undersample(rows, 1500, 8, neighbours=n).collect() for n in (False, True))
+    assert len(near) <= 1500 and sum(r.members for r in near) == len(x)
+    assert _cost(x, near) < min(1.3 * _cost(x, [Row(features=c) for c in whole]), _cost(x, drawn))
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_few_centres_of_many_rows(spark, k, monkeypatch):
+    monkeypatch.setattr(sampling, "SHARD_ROWS", 500)  # so that rows are summed up first
+    monkeypatch.setattr(sampling, "SUMMARY", 40)
+    x, rows = _rows(spark, 6000)
+    found = sampling.sharded_undersample(rows, k, neighbours=True).collect()
+    assert len(found) == k and sum(r.members for r in found) == len(x)
+    mean = sum(np.array(r.features) * r.members for r in found) / len(x)
+    assert mean == pytest.approx(x.mean(0), rel=0.02, abs=0.02)
