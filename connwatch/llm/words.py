@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 STEP = 1 << 20  # bytes hashed at a time
-LONG_LINE = 200  # bytes above which a line is cut at sentence ends
+SENTENCE = 25  # bytes; shorter sentences, such as "Mr." or "No!", count as part of the next one
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -103,20 +103,19 @@ def term_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def line_breaks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where lines end, and in long lines the white space after each sentence."""
+    """Where lines end, and the white space after each sentence of ``SENTENCE`` bytes or more."""
     ends = np.flatnonzero(data == 10)
     stop = (data[:-1] == ord(".")) | (data[:-1] == ord("!")) | (data[:-1] == ord("?"))
     after = np.flatnonzero(stop & _SPACE[data[1:]] & (data[1:] != 10)) + 1
     after = after[~np.isin(after, offsets)]
-    bounds = np.union1d(ends, offsets)
-    line = np.searchsorted(bounds, after, "right")
-    return np.union1d(ends, after[bounds[line] - bounds[line - 1] > LONG_LINE])
+    starts = np.sort(np.concatenate([ends + 1, after + 1, offsets]))
+    return np.union1d(ends, after[after - starts[np.searchsorted(starts, after, "right") - 1] >= SENTENCE])
 
 
 def line_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash of the words of every line that has any, its number in its text, and each text's first such line.
 
-    Sentences of long lines count as lines.
+    Sentences count as lines.
     """
     starts = _first_bytes(data, offsets)
     words = _hashed(data, starts, _BYTE)

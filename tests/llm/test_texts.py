@@ -117,6 +117,19 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id is None, r.doc_id or 0) for r in left.collect()) == [(False, 0), (False, 2), (False, 3), (False, 4), (True, 0)]
 
 
+def python_lines(text: str) -> list[tuple[str, str]]:
+    """Lines and sentences of 25 bytes or more (shorter ones stay with the next), each with the break after it."""
+    found, begin, last = [], 0, 0
+    for i, c in enumerate(text):
+        sentence = c in " \t\r\x0b\x0c" and i and text[i - 1] in ".!?"
+        if c == "\n" or sentence and len(text[last:i].encode()) >= 25:
+            found.append((text[begin:i], c))
+            begin = i + 1
+        if c == "\n" or sentence:
+            last = i + 1
+    return [*found, (text[begin:], "")]
+
+
 def python_line_removal(docs: list[tuple[int, str | None]]) -> dict[int, str | None]:
     """The same rule written plainly: documents in order of doc_id, windows in order of lines."""
     seen, out = {}, {}
@@ -124,8 +137,8 @@ def python_line_removal(docs: list[tuple[int, str | None]]) -> dict[int, str | N
         if text is None:
             out[doc_id] = None
             continue
-        lines = text.split("\n")
-        full = [(i, tuple(python_words(line))) for i, line in enumerate(lines) if python_words(line)]
+        lines = python_lines(text)
+        full = [(i, tuple(python_words(line))) for i, (line, _) in enumerate(lines) if python_words(line)]
         gone = set()
         for i in range(len(full) - 2):
             window, start, end = tuple(x[1] for x in full[i:i + 3]), full[i][0], full[i + 2][0] + 1
@@ -134,7 +147,13 @@ def python_line_removal(docs: list[tuple[int, str | None]]) -> dict[int, str | N
                 gone |= set(range(max(start, first_end) if first_doc == doc_id else start, end))
             else:
                 seen[window] = doc_id, end
-        out[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        left: list[str] = []  # kept lines, each followed by its break
+        for i, (line, mark) in enumerate(lines):
+            if i not in gone:
+                left += line, mark
+            elif left and (i + 1 not in gone) and (i + 1 == len(lines) or left[-1] != "\n" and mark == "\n"):
+                left[-1] = mark
+        out[doc_id] = "".join(left)
     return out
 
 
@@ -143,6 +162,8 @@ def test_repeated_lines_equal_plain_rule(spark):
     pool = [" ".join(words(pick, 6)) for _ in range(12)] + ["", "  "]
     texts = ["\n".join(pick.choices(pool, k=pick.randint(1, 25))) for _ in range(150)]
     texts += ["\n".join(["same"] * 9), "\n".join(["same"] * 4), *ODD]
+    sentences = [" ".join(words(pick, n)).capitalize() + pick.choice(".!?") for n in (1, 2, 5, 6, 7, 8, 9, 9, 9, 9)]
+    texts += ["".join(pick.choice(sentences) + pick.choice([" ", " ", " ", "\t", "  ", "\r\n", "\n"]) for _ in range(pick.randint(1, 30))) for _ in range(150)]
     docs = spark.createDataFrame(rows(texts), DOCS).repartition(4)
     cut = without_repeated_lines(docs, "removed")
     assert cut.columns == [*docs.columns, "removed"]
@@ -156,9 +177,10 @@ def test_repeated_lines_equal_plain_rule(spark):
 def test_passages_within_long_lines_go(spark):
     pick = random.Random(8)
     passage, *own = [" ".join(" ".join(words(pick, 20)) + "." for _ in range(4)) for _ in range(5)]
-    texts = [f"{own[0]} {passage}", f"{own[1]} {passage} {own[2]}\nend", f"{own[3]}\n{passage}\nend"]
+    own[1] = own[1].replace(" ", "\t", 4).replace(" ", "  ", 2)  # what stays isn't touched
+    texts = [f"{own[0]} {passage}", f"{own[1]} {passage} {own[2]}\r\nend", f"{own[3]}\n{passage}\nend", f"{own[3][:50]} {passage}\nstays"]
     got = {r.doc_id: (r.text, r.removed) for r in without_repeated_lines(spark.createDataFrame(rows(texts), DOCS), "removed").collect()}
-    assert got == {0: (texts[0], 0), 1: (f"{own[1]} {own[2]}\nend", 0), 2: (f"{own[3]}\nend", 1)}
+    assert got == {0: (texts[0], 0), 1: (f"{own[1]} {own[2]}\r\nend", 0), 2: (f"{own[3]}\nend", 1), 3: (f"{own[3][:50]} {passage.split('. ')[0]}.\nstays", 0)}
 
 
 def test_targets_share_the_excess(spark):
