@@ -27,8 +27,8 @@ from connwatch.schema import FEATURES
 from connwatch.session import new_work_dir
 from connwatch.sources import Tables
 from connwatch.sources.store import overwrite_partitions
-from connwatch.sources.stream import read_envelope_stream, stage_landing
-from connwatch.streaming.detector import Detector, score_messages
+from connwatch.sources.stream import read_envelope_stream, stage_bounded, stage_landing
+from connwatch.streaming.detector import Detector, one_row, score_messages
 from connwatch.streaming.sinks import console_sink, file_sink, latest_updates, running_max_offsets, run_until_drained
 
 DEFAULT_TOPIC = "netconn.v1"
@@ -300,6 +300,28 @@ def offset_ledger(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
     return det.ledger().select("topic", "partition", "next_offset", "committed_at")
 
 
+def backlog_detection(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, most: int | None = None,
+                      work: str | None = None) -> DataFrame:
+    """Catch up after an outage: detect from the committed offsets on, in micro-batches of at most ``most`` positions.
+
+    A micro-batch starts every five seconds, or when the last one ends if that is
+    later. One row per micro-batch and partition tells what it covered.
+    """
+    work, t = work or new_work_dir(spark, "backlog"), Tables(spark, tables_dir)
+    det = _detector(spark, tables_dir, work, _train_forest(spark, tables_dir, work), topic)
+    feed = t.feed_messages().where(F.col("topic") == topic)
+    committed = offsets.ledger_from_commits(t.offset_commits(), topic)
+    # The store takes over the earlier detector's ledger, so the new one starts where that stopped.
+    det.store.commit(one_row(spark, write_id="earlier-ledger"), "0", committed.withColumn("write_id", F.lit("earlier-ledger")))
+    stage_bounded(offsets.after_ledger(feed, committed, topic), f"{work}/landing", most, work)
+    query = det.start(_envelopes(spark, f"{work}/landing", 1), f"{work}/checkpoint", {"processingTime": "5 seconds"})
+    query.processAllAvailable()
+    query.stop()
+    lowest = feed.groupBy("partition").agg(F.min("offset").alias("lowest"))
+    first = lowest.join(committed, "partition", "left").select("partition", F.coalesce("next_offset", "lowest").alias("start_offset"))
+    return det.batches(first)
+
+
 def detection_alerts(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The alerts table that a detection run over the whole feed leaves: one row per position scored as an attack."""
     work = new_work_dir(spark, "detection-alerts")

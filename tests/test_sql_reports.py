@@ -32,12 +32,15 @@ CASES = [
     (keyed_tables.prediction_counts_by_version, keyed_tables.PREDICTION_COUNTS_BY_VERSION_SQL),
     (keyed_tables.import_rejects, keyed_tables.IMPORT_REJECTS_SQL),
     (keyed_tables.attacks_by_day, keyed_tables.ATTACKS_BY_DAY_SQL),
+    (keyed_tables.connection_history, keyed_tables.CONNECTION_HISTORY_SQL),
     (modelling.naive_bayes, modelling.NAIVE_BAYES_SQL),
+    (modelling.model_roundtrip, modelling.MODEL_ROUNDTRIP_SQL),
     (messages.replay_dedup, messages.REPLAY_DEDUP_SQL),
     (messages.max_offsets, messages.MAX_OFFSETS_SQL),
     (messages.end_offsets, messages.END_OFFSETS_SQL),
     (messages.starting_offsets, messages.STARTING_OFFSETS_SQL),
     (streams.stream_source, streams.TOPIC_ENVELOPES_SQL),
+    (streams.resume_from_offsets, messages.RESUME_FROM_OFFSETS_SQL),
     (streams.running_offsets, streams.RUNNING_OFFSETS_SQL),
 ]
 

@@ -100,6 +100,24 @@ def test_small_batches_keep_up_with_the_interval(spark, small, work):
     assert min(took[1:]) < 5
 
 
+def test_backlog_is_worked_off_in_bounded_batches(spark, small, work):
+    most = 300
+    rows = sorted(streams.backlog_detection(spark, small, most=most, work=work).collect(), key=lambda r: (r.partition, r.batch))
+    committed = {r.partition: r.start_offset for r in messages.starting_offsets(spark, small).collect()}
+    offsets = {}
+    for r in Tables(spark, small).feed_messages().where("topic = 'netconn.v1'").select("partition", "offset").distinct().collect():
+        offsets.setdefault(r.partition, []).append(r.offset)
+    sizes, reached = {}, {}
+    for r in rows:
+        first = committed[r.partition] if committed[r.partition] >= 0 else min(offsets[r.partition])
+        assert r.start_offset == reached.get(r.partition, first)
+        assert r.scored + r.rejected == sum(r.start_offset <= o < r.next_offset for o in offsets[r.partition])
+        reached[r.partition] = r.next_offset
+        sizes[r.batch] = sizes.get(r.batch, 0) + r.scored + r.rejected
+    assert sorted(sizes) == list(range(len(sizes))) and len(sizes) > 1 and max(sizes.values()) <= most
+    assert reached == {p: max(o) + 1 for p, o in offsets.items() if max(o) >= committed[p]}
+
+
 def test_backfilled_halves_equal_the_whole(spark, small, work):
     feed = Tables(spark, small).feed_messages().where("topic = 'netconn.v1'")
     middle = feed.agg(F.expr("percentile(unix_seconds(timestamp), 0.5)").cast("timestamp")).first()[0]
@@ -134,7 +152,7 @@ def test_stream_sink_equals_batch_decode(spark, small):
 def test_model_refresh_laws(spark, small):
     out = streams.model_refresh(spark, small).orderBy("batch_id").collect()
     versions = [r.model_version for r in out]
-    assert versions == sorted(versions)
+    assert versions == sorted(versions) and len(set(versions)) == 2
     feed = Tables(spark, small).feed_messages().where(F.col("topic") == "netconn.v1")
     valid = prepare(feed).where("reason IS NULL").select("topic", "partition", "offset").distinct().count()
     assert sum(r.records for r in out) == valid
