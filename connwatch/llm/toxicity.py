@@ -25,6 +25,7 @@ from connwatch.llm.words import slices, text_bytes
 
 GRAM = 5
 BUCKET_BITS = 20
+PART = 1 << 20  # bytes of text whose grams are held at a time
 
 _CODE = np.arange(256)
 _CODE[ord("A"):ord("Z") + 1] += 32
@@ -98,7 +99,7 @@ def train(texts: pa.Array, positive: np.ndarray, prior: float, features: int) ->
     """The buckets one classifier looks at, and their weights followed by its bias."""
     size = 1 << BUCKET_BITS
     counts = {True: np.zeros(size), False: np.zeros(size)}
-    for low, part in slices(texts):
+    for low, part in slices(texts, PART):
         rows, buckets = present(part)
         for kind, seen in counts.items():
             seen += np.bincount(buckets[positive[rows + low] == kind], minlength=size)
@@ -109,7 +110,7 @@ def train(texts: pa.Array, positive: np.ndarray, prior: float, features: int) ->
     chosen = np.sort(np.argsort(-contrast, kind="stable")[:features])
     slots = np.full(size, -1, np.int32)
     slots[chosen] = np.arange(len(chosen))
-    found = [(low, *present(part, slots)) for low, part in slices(texts)]
+    found = [(low, *present(part, slots)) for low, part in slices(texts, PART)]
     rows = np.concatenate([rows + low for low, rows, _ in found])
     return chosen, fit_non_negative(rows, np.concatenate([x for *_, x in found]), positive, len(chosen), prior)
 
@@ -127,7 +128,7 @@ def text_scores(texts: pa.Array, models: list[tuple[np.ndarray, np.ndarray]]) ->
         wide = np.zeros(len(every))
         wide[np.searchsorted(every, chosen)] = weights[:-1]
         own.append((wide, weights[-1]))
-    for low, part in slices(texts):
+    for low, part in slices(texts, PART):
         rows, found = present(part, slots)
         for wide, bias in own:
             z = np.bincount(rows, wide[found], len(part)) + bias
