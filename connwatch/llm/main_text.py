@@ -3,7 +3,7 @@
 Blocks of text give points for their length and commas, fewer the more of them
 is link text. The points go up the tree: all to the element around a block, half
 to the next, and so on. The element with most points is the best container; its
-siblings stay with it if they are texts too, and so does an article around it.
+siblings stay with it unless they are mostly links, and so does an article around it.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ ASIDE = COMMENTS | frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr"
     " notice notices alert popup modal overlay newsletter subscribe signup sidebar menu nav navbar navigation breadcrumb"
     " breadcrumbs pagination pager footer masthead toolbar share sharing social related recommended widget".split())
+# Words that say nothing about what a part is; with any other word, a class such as social-history may name a topic.
+PLAIN = frozenset("area bar block box button buttons container content inner item items left links list outer panel right section unit wrap"
+                  " wrapper".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu menubar".split())
 ARTICLE = frozenset(("article", "main"))
 # With this share of the page's points, a form or a part marked by its class is no side part; notices and comments can outweigh a short article.
@@ -47,36 +50,47 @@ CLOSES_P = re.compile(r"(?!p$)(address|article|aside|blockquote|center|details|d
 
 
 class Element:
-    """An element of the page: its blocks of text, the points it has, and whether it can be article text."""
+    """An element of the page: its blocks of text, the points it has, and whether it can be article text.
 
-    __slots__ = ("name", "parent", "children", "skip", "weak", "points", "held", "within")
+    ``weak`` is the share of the page's points below which it is a side part; if
+    ``unsure``, it is one only if it is mostly links.
+    """
+
+    __slots__ = ("name", "parent", "children", "skip", "weak", "unsure", "points", "held", "letters", "linked", "within")
 
-    def __init__(self, name: str, parent: Element | None, skip: bool = False, weak: float = 0.0):
-        self.name, self.parent, self.skip, self.weak = name, parent, skip, weak
+    def __init__(self, name: str, parent: Element | None, skip: bool = False, weak: float = 0.0, unsure: bool = False):
+        self.name, self.parent, self.skip, self.weak, self.unsure = name, parent, skip, weak, unsure
         self.children: list[Element | str] = []
         self.points = self.held = 0.0
+        self.letters = self.linked = 0
         self.within = parent is not None and (parent.within or parent.name in ARTICLE)
 
+    @property
+    def mostly_links(self) -> bool:
+        return 2 * self.linked > self.letters
+
 
-def _marks(name: str, attributes: str, within: bool) -> tuple[bool, float]:
-    """Whether an element is left out for its name, role or state, and the share of points below which it is for its class or as a form."""
+def _marks(name: str, attributes: str, within: bool) -> tuple[bool, float, bool]:
+    """Whether an element is left out for its name, role or state, then ``weak`` and ``unsure`` for its class or as a form."""
     if name in HIDDEN or name in FRAME or name == "header" and not within:
-        return True, 0.0
+        return True, 0.0, False
     if not attributes.strip(" /\n\t\r"):
-        return False, MOST if name == "form" else 0.0
+        return False, MOST if name == "form" else 0.0, False
     values = {k.lower(): unescape(v.strip("\"'")) for k, v in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or values.get("role", "").lower() in ROLES or re.search(
             r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", ""), re.I):
-        return True, 0.0
+        return True, 0.0, False
     names = re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{values.get('class', '')} {values.get('id', '')}").lower()
     # A class such as has-sidebar tells what else is there.
     words = set(re.split(r"[^a-z]+", re.sub(r"\b(?:has|with|without|no)[-_ ]+[a-z]+", "", names)))
     if name in ARTICLE or name in ("html", "body"):
-        return bool(name == "article" and words & COMMENTS), 0.0
+        return bool(name == "article" and words & COMMENTS), 0.0, False
     page_header = "header" in words and not within and not words & {"article", "content", "entry", "post"}
     if page_header or words & ASIDE:
-        return False, NEARLY_ALL
-    return False, MOST if name == "form" else 0.0
+        # In an article, a class tells a side part if it says nothing else.
+        plainly = any(part & ASIDE and part <= ASIDE | PLAIN for part in (set(re.split(r"[^a-z]+", x)) - {""} for x in names.split()))
+        return False, NEARLY_ALL, within and not plainly
+    return False, MOST if name == "form" else 0.0, False
 
 
 def _tree(html: str) -> Element:
@@ -93,6 +107,8 @@ def _tree(html: str) -> Element:
             here.children.append(block)
             points = (1 + len(block) / 100 + block.count(",") + block.count("،") + block.count("，")) * max(0.0, 1 - linked / len(block))
             here.held += points
+            here.letters += len(block)
+            here.linked += min(linked, len(block))
             share, above = 1.0, here if here.name in ("div", "section", "body", "html", *ARTICLE) else here.parent or here
             while above is not None and share > 0.1:
                 above.points += points * share
@@ -141,12 +157,12 @@ def _tree(html: str) -> Element:
                 here = above.parent
         if name in ("html", "body", "hr"):
             continue
-        skip, weak = _marks(name, token[3], here.within or here.name in ARTICLE)
+        skip, weak, unsure = _marks(name, token[3], here.within or here.name in ARTICLE)
         if name in ARTICLE and not skip:
             above = here
             while above is not None:  # what holds an article is no side part, whatever its class says
                 above.weak, above = 0.0, above.parent
-        child = Element(name, here, skip, weak)
+        child = Element(name, here, skip, weak, unsure)
         here.children.append(child)
         here = child
     text.append(unescape(html[place:]))
@@ -162,8 +178,10 @@ def _keep_large_parts(root: Element) -> None:
         order.extend(x for x in node.children if isinstance(x, Element) and not x.skip)
     for node in reversed(order[1:]):
         node.parent.held += node.held
+        node.parent.letters += node.letters
+        node.parent.linked += node.linked
     for node in order:
-        if node.weak and node.held >= node.weak * root.held > 0:
+        if node.weak and (node.held >= node.weak * root.held > 0 or node.unsure and not node.mostly_links):
             node.weak = 0.0
 
 
@@ -201,7 +219,7 @@ def main_text(html: str | None) -> str:
     for node in best.parent.children:
         if isinstance(node, str):
             found.append(node)
-        elif node is best or node.points >= 0.2 * best.points or re.match(r"p$|h\d$|header$|hgroup$|article$|pre$|blockquote$|[uod]l$|table$|figure$", node.name):
+        elif node is best or node.points >= 0.2 * best.points or best.name != "article" and not node.mostly_links or re.match(r"p$|h\d$|header$|hgroup$|article$|pre$|blockquote$|[uod]l$|table$|figure$", node.name):
             _blocks(node, found)
     return "\n\n".join(found)
 

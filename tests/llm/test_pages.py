@@ -41,6 +41,18 @@ def test_what_holds_most_of_the_page_is_no_side_part(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    (f"<div><div class=text><p>{LONG}</p><p>{LONG}</p></div><div>Short closing words.</div></div>", f"{LONG}\n\n{LONG}\n\nShort closing words."),
+    (f"<div><div>{LONG}</div><div><a href=x>More</a> <a href=y>Next</a></div><div class=share>Share</div></div>", LONG),
+    (f"<article><p>{LONG}</p><div class=social-history><p>The guilds met, and voted.</p></div></article>", f"{LONG}\n\nThe guilds met, and voted."),
+    (f"<article><p>{LONG}</p><div class=social-links-below><a href=x>Post it</a></div><div class='newsletter-box x'>Join us</div></article>", LONG),
+    (f"<main><section id=ad-campaigns-of-1920><h2>Posters</h2><p>{LONG}</p></section><div class=ad-box>Buy</div></main>", f"Posters\n\n{LONG}"),
+    (f"<table><tr><td><div>{LONG}</div><div>End</div></td></tr></table>", f"{LONG}\n\nEnd"),
+])
+def test_short_parts_and_telling_classes_stay(html, text):
+    assert main_text(html) == text
+
+
 def test_articles_keep_what_stands_beside_them():
     parts = f"<article><p>{LONG * 3}</p></article><article><p>Second</p></article><article class=comment><p>{LONG}</p></article>"
     assert main_text(f"<main><header><h1>Title</h1></header><p>Lead</p>{parts}</main>") == f"Title\n\nLead\n\n{LONG * 3}\n\nSecond"
