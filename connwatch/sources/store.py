@@ -4,7 +4,8 @@ Layout under the store root::
 
     data/part=<records|rejects|alerts>/attempt=<attempt>/table_name=<normal|anomaly>/part-*.parquet
     commits/part-*.parquet                 (write_id, attempt, committed_at; next offsets)
-    snapshots/<snapshot>/table_name=<normal|anomaly>/part-*.parquet
+    snapshots/snapshot=<snapshot>/day=<day>/table_name=<normal|anomaly>/part-*.parquet
+    snapshot_days/<snapshot>/              (day, snapshot): the snapshot whose folder has the rows of each day
     snapshot_writes/<snapshot>/            (write_id, attempt) that the snapshot holds
     snapshot_index/part-*.parquet          (snapshot, created_at)
 
@@ -19,19 +20,23 @@ seen. Nothing is updated in place; the current rows are resolved at read time
 (latest ``write_seq`` per key, see ``operators.keyed``).
 
 Records are stored in order of id, newest first. A snapshot's files hold ranges of
-ids, so that a search for an id skips the others by their statistics.
-
-Compaction writes the resolved rows of the writes committed when it starts as a
-new snapshot, with a list of those writes, and only then adds it to the index.
-Readers take the newest snapshot, without rows whose write was repeated since,
-and the writes that aren't in it. If there are none, the snapshot is the current
-state as it stands.
+ids within a day of ``trans_time``, so that a search for an id skips the others by
+their statistics.
+
+Compaction resolves the writes committed when it starts. As a key has one
+``trans_time``, only days that were written to since the last snapshot can differ
+from it: only these are written anew, the others stay where they lie. The lists of
+days and of writes follow, and at last the entry in the index that shows the new
+snapshot to readers. They take the newest one as it stands, but for the days written
+to since, which they resolve. No file is ever removed: ``replaced_folders`` lists
+what new readers don't need any more.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +57,8 @@ ROWS = T.StructType(list(STORED_SCHEMA.fields))
 for _name, _kind in {"write_id": "string", "src_partition": "integer", "src_offset": "long", "record_id": "long", "import_name": "string",
                      "line_no": "long", **MESSAGE_COLUMNS, "attempt": "string"}.items():
     ROWS.add(_name, _kind)
+# The day of a record's key; a null time counts as day 0.
+DAY = "coalesce(CAST(unix_micros(trans_time) DIV 86400000000 AS INT), 0)"
 COMMITS = "write_id string, attempt string, committed_at timestamp, topic string, partition int, next_offset bigint, write_seq bigint, rows bigint"
 
 
@@ -161,27 +168,55 @@ class KeyedStore:
         row = None if index is None else index.agg(F.max("snapshot")).first()
         return row[0] if row else None
 
+    def _days_of(self, name: str | None) -> dict[int, str]:
+        """Where the rows of each day of a snapshot lie; there are as many as days in the history."""
+        return {} if name is None else dict(self.spark.read.parquet(f"{self.root}/snapshot_days/{name}").select("day", "snapshot").collect())
+
+    def _stored_days(self, days: dict[int, str]) -> DataFrame:
+        schema = T.StructType([f for f in ROWS.fields if f.name not in MESSAGE_COLUMNS])
+        if not days:
+            return self.spark.createDataFrame([], schema)
+        folders = [f"{self.root}/snapshots/snapshot={name}/day={day}" for day, name in days.items()]
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/snapshots").parquet(*folders).select(*schema.names)
+
     def snapshot(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/snapshots/{name}")
+        return self._stored_days(self._days_of(name))
 
-    def _merged(self, commits: DataFrame | None) -> tuple[DataFrame | None, bool]:
-        """The rows that ``commits`` stand for, and whether they are resolved already."""
+    def _since_snapshot(self, commits: DataFrame | None) -> tuple[dict[int, str], DataFrame | None]:
+        """The days of the newest snapshot that still hold for ``commits``, and the unresolved rows of all other days, if any."""
         log, name = self._data("records"), self.latest_snapshot()
         if log is None or commits is None:
-            return None, True
+            return {}, None
         if name is None:
-            return log.join(commits, WRITE, "left_semi"), False
+            return {}, log.join(commits, WRITE, "left_semi")
         held = self.spark.read.parquet(f"{self.root}/snapshot_writes/{name}")
-        later = commits.join(held, WRITE, "left_anti")
-        if later.isEmpty():
-            return self.snapshot(name), True
-        return self.snapshot(name).join(commits, WRITE, "left_semi").unionByName(
-            log.join(later, WRITE, "left_semi"), allowMissingColumns=True), False
+
+        def rows_and_days(writes: DataFrame) -> tuple[DataFrame | None, set[int]]:
+            first = writes.agg(F.min("attempt")).first()[0]
+            if first is None:
+                return None, set()
+            rows = log.where(F.col("attempt") >= first).join(writes, WRITE, "left_semi")  # folders of older attempts aren't read
+            return rows, {r[0] for r in rows.select(F.expr(DAY)).distinct().collect()}
+
+        later, written = rows_and_days(commits.join(held, WRITE, "left_anti"))
+        _, repeated = rows_and_days(held.join(commits, WRITE, "left_anti"))
+        days = self._days_of(name)
+        changed = [self._stored_days({d: n for d, n in days.items() if d in written - repeated})]
+        if later is not None:
+            changed.append(later)
+        if repeated:
+            # Rows that lost against a write since repeated may win now; only the log has them.
+            changed.append(log.join(commits.join(held, WRITE, "left_semi"), WRITE, "left_semi").where(F.expr(DAY).isin(*repeated)))
+        rows = reduce(DataFrame.unionByName, changed) if written or repeated else None
+        return {d: n for d, n in days.items() if d not in written | repeated}, rows
 
     def current(self) -> DataFrame | None:
         """One row per key: the winning write, with ``table_name`` telling where it lives."""
-        rows, resolved = self._merged(self.commits())
-        return rows if resolved or rows is None else resolve_latest(rows, STORE_KEY, [c for c in ORDER if c in rows.columns])
+        days, rows = self._since_snapshot(self.commits())
+        resolved = None if rows is None else resolve_latest(rows, STORE_KEY, ORDER)
+        if resolved is None:
+            return self._stored_days(days) if days or self.latest_snapshot() else None
+        return self._stored_days(days).unionByName(resolved) if days else resolved
 
     def table(self, name: str) -> DataFrame | None:
         cur = self.current()
@@ -189,17 +224,43 @@ class KeyedStore:
 
     # ------------------------------------------------------------ compaction
     def compact(self) -> str:
-        """Write the resolved rows of all writes committed so far as a new snapshot."""
+        """Make a snapshot of all writes committed so far, writing only the days that changed since the last one."""
         name, commits = _stamp(), self.commits()
         if commits is None:
             raise ValueError("nothing to compact")
         # What is committed later isn't in this list, so it stays for the next compaction.
         commits.write.parquet(f"{self.root}/snapshot_writes/{name}")
-        rows, resolved = self._merged(self.spark.read.parquet(f"{self.root}/snapshot_writes/{name}"))
-        if not resolved:
-            rows = resolve_latest(rows, STORE_KEY, [c for c in ORDER if c in rows.columns])
-        ordered = rows.repartitionByRange("table_name", "id").sortWithinPartitions("table_name", "id", F.col("trans_time").desc())
-        ordered.write.partitionBy("table_name").parquet(f"{self.root}/snapshots/{name}")
+        days, rows = self._since_snapshot(self.spark.read.parquet(f"{self.root}/snapshot_writes/{name}"))
+        if rows is not None:
+            folder = f"{self.root}/snapshots/snapshot={name}"
+            ordered = resolve_latest(rows, STORE_KEY, ORDER).withColumn("day", F.expr(DAY)).repartitionByRange("day", "table_name", "id")
+            ordered.sortWithinPartitions("day", "table_name", "id", F.col("trans_time").desc()).write.partitionBy(
+                "day", "table_name").parquet(folder)
+            written = _read_or_none(self.spark, folder, "id string, day int")
+            days |= {} if written is None else {r.day: name for r in written.select("day").distinct().collect()}
+        self.spark.createDataFrame(list(days.items()), "day int, snapshot string").coalesce(1).write.parquet(f"{self.root}/snapshot_days/{name}")
         entry = self.spark.createDataFrame([(name,)], "snapshot string").withColumn("created_at", F.current_timestamp())
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/snapshot_index")
         return name
+
+    def replaced_folders(self) -> DataFrame:
+        """Folders (``path``) that nobody who starts to read now needs; delete them when no earlier query runs any more.
+
+        These are attempts whose writes were all repeated, once no snapshot in use holds
+        them, and days of snapshots that were written anew since.
+        """
+        name, root = self.latest_snapshot(), F.lit(self.root)
+        paths = self.spark.createDataFrame([], "path string")
+        commits = _read_or_none(self.spark, f"{self.root}/commits", COMMITS)
+        if commits is not None:
+            needed = self.commits().select("attempt")
+            if name is not None:
+                needed = needed.union(self.spark.read.parquet(f"{self.root}/snapshot_writes/{name}").select("attempt"))
+            old = self.spark.read.schema("part string, attempt string").parquet(f"{self.root}/data").distinct()
+            old = old.join(commits, "attempt", "left_semi").join(needed, "attempt", "left_anti")
+            paths = paths.union(old.select(F.concat(root, F.lit("/data/part="), "part", F.lit("/attempt="), "attempt")))
+        if name is not None:
+            listed = self.spark.read.parquet(f"{self.root}/snapshot_days/*").distinct()
+            old = listed.join(self.spark.read.parquet(f"{self.root}/snapshot_days/{name}"), ["day", "snapshot"], "left_anti")
+            paths = paths.union(old.select(F.concat(root, F.lit("/snapshots/snapshot="), "snapshot", F.lit("/day="), F.col("day").cast("string"))))
+        return paths

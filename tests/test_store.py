@@ -70,6 +70,52 @@ def test_compaction_is_stable(spark, work):
     assert store.current().first().write_seq == 5
 
 
+def _write(store, spark, write_id, *rows):
+    part = _log(spark, list(rows)).withColumn("write_id", F.lit(write_id))
+    store.write(spark.createDataFrame([(write_id,)], "write_id string"), records=part)
+
+
+def _current(store):
+    return sorted((tuple(r) for r in store.current().select("id", "trans_time", "write_seq").collect()), key=str)
+
+
+def test_compaction_writes_only_changed_days(spark, work):
+    store = KeyedStore(spark, work)
+    days = [T0 + dt.timedelta(days=i) for i in range(3)]
+    _write(store, spark, "one", *(_row(1, "normal", x, d, 0.0, T0) for d in days for x in "ab"), _row(1, "normal", "a", None, 0.0, T0))
+    first = store.compact()
+    before = store.snapshot(first).collect()
+    _write(store, spark, "two", _row(2, "anomaly", "a", days[1], 3.0, T0), _row(2, "normal", "c", days[1], 0.0, T0))
+    wanted = _current(store)
+    second = store.compact()
+    assert _current(store) == wanted and len(wanted) == 8
+    rewritten = {d: name for d, name in store._days_of(second).items() if name == second}
+    assert len(rewritten) == 1 and len(store._days_of(second)) == 4
+    # A reader of the old snapshot isn't disturbed, and the day written anew is all that new readers don't need.
+    assert sorted(map(str, store.snapshot(first).collect())) == sorted(map(str, before))
+    assert [r.path for r in store.replaced_folders().collect()] == [f"{work}/snapshots/snapshot={first}/day={next(iter(rewritten))}"]
+    assert store.snapshot(store.compact()).count() == 8
+
+
+def test_row_beaten_by_a_write_since_repeated_comes_back(spark, work):
+    store = KeyedStore(spark, work)
+    _write(store, spark, "one", _row(1, "normal", "a", T0, 0.0, T0), _row(1, "normal", "b", T0, 0.0, T0))
+    _write(store, spark, "two", _row(2, "anomaly", "a", T0, 3.0, T0))
+    store.compact()
+    _write(store, spark, "two", _row(2, "anomaly", "c", T0, 3.0, T0))
+    at = T0.replace(tzinfo=None)
+    wanted = [("a", at, 1), ("b", at, 1), ("c", at, 2)]
+    assert _current(store) == wanted
+    assert store.replaced_folders().count() == 0  # the snapshot in use still holds the replaced attempt
+    store.compact()
+    assert _current(store) == wanted
+    assert sum("/data/part=records/attempt=" in r.path for r in store.replaced_folders().collect()) == 1
+    _write(store, spark, "one")
+    _write(store, spark, "two")
+    store.compact()
+    assert _current(store) == []
+
+
 def test_write_committed_during_compaction_survives(spark, work, monkeypatch):
     from connwatch.sources import store as module
 
