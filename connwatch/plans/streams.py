@@ -367,6 +367,22 @@ def detection_backfill(spark: SparkSession, tables_dir: str, topic: str = DEFAUL
     return rows
 
 
+def gap_backfill(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, work: str | None = None) -> DataFrame:
+    """Find the connections that earlier detector runs never stored, then detect and store them.
+
+    ``work`` is the folder of an earlier run whose store and models are used; by
+    default the store takes over the write history and a forest is trained.
+    """
+    if work is None:
+        work = new_work_dir(spark, "gap-backfill")
+        _train_forest(spark, tables_dir, work)
+        log = Tables(spark, tables_dir).record_log().withColumn("write_id", F.concat(F.lit("seq="), F.col("write_seq")))
+        _detector(spark, tables_dir, work).store.write(log, records=log)
+    found = _detector(spark, tables_dir, work, topic=topic).fill_gaps(Tables(spark, tables_dir).feed_messages())
+    return found.select("id", "trans_time", F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset"),
+                        "table_name", "xattack", "model_version")
+
+
 def feature_drift(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """How far each feature of the received messages differs from the rows the model learned from.
 

@@ -59,6 +59,24 @@ def test_replayed_batch_changes_nothing(spark, small, work):
     assert det.store.log().count() == logged
 
 
+def test_gaps_are_filled_once(spark, small, work):
+    version = streams._train_forest(spark, small, work)
+    det = Detector(spark, f"{work}/store", f"{work}/models", Tables(spark, small).attack_dictionary(), version=version)
+    feed = Tables(spark, small).feed_messages()
+    det.process_batch(feed.where("partition <> 3"), "run-0000000000")
+    det.detected().write.parquet(f"{work}/before")  # a cached frame would be read anew after the next write
+    before, ledger = spark.read.parquet(f"{work}/before"), det.ledger().collect()
+    found = streams.gap_backfill(spark, small, work=work).cache()
+    valid = prepare(feed.where("topic = 'netconn.v1'")).where("reason IS NULL").select("id").distinct()
+    assert _same(found.select("id").distinct(), valid.join(before, "id", "left_anti"), drop=())
+    assert found.count() > 0 and found.where("partition <> 3 OR (table_name = 'normal') <> (xattack = 0)").count() == 0
+    assert _same(det.detected().select("id").distinct(), valid, drop=())
+    assert before.exceptAll(det.detected()).count() == 0
+    assert det.ledger().collect() == ledger
+    assert det.alerts().where("partition = 3").select("id").distinct().count() == found.where("xattack <> 0").select("id").distinct().count()
+    assert streams.gap_backfill(spark, small, work=work).count() == 0
+
+
 def test_a_source_that_can_seek_is_handed_the_ledger(spark, small, work):
     """Stands in for a message bus: a function that opens the stored feed at the positions it gets."""
     from connwatch.sources.stream import read_envelope_stream
