@@ -113,6 +113,8 @@ class KeyedStore:
         unknown = set(rows.columns) - set(ROWS.names) - {"part"}
         if unknown:
             raise ValueError(f"the store has no columns {sorted(unknown)}")
+        if "table_name" not in rows.columns:  # only records have one
+            rows = rows.withColumn("table_name", F.lit(None).cast("string"))
         rows = rows.withColumn("attempt", F.lit(attempt)).select(
             "part", *(F.col(f.name).cast(f.dataType).alias(f.name) for f in ROWS.fields if f.name in (*rows.columns, "attempt", "table_name")))
         folders = ["part", "attempt", "table_name"]

@@ -165,3 +165,11 @@ def test_import_rerun_replaces_its_rows(spark, small, work):
     ids = store.log().select("id").distinct().count()
     assert ids == n1
     assert set(FEATURES) <= set(store.log().columns)
+
+
+def test_a_write_may_hold_alerts_only(spark, work):
+    store = KeyedStore(spark, work)
+    alerts = spark.createDataFrame([("w", "a", 3.0, "smurf")], "write_id string, id string, xattack double, attack_type string")
+    store.write(alerts, alerts=alerts)
+    assert [(r.id, r.xattack, r.attack_type) for r in store.alerts().collect()] == [("a", 3.0, "smurf")]
+    assert store.log() is None
