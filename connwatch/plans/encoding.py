@@ -117,7 +117,8 @@ FEATURE_CARDINALITY_EXACT_SQL = " UNION ALL ".join(
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(clean_rows(Tables(spark, tables_dir).conn_records()))
+    export = Tables(spark, tables_dir).conn_records()
+    return spread(clean_rows(export), export)
 
 
 def string_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,14 +45,17 @@ METRICS_SCHEMA = (
 def training_rows(store_rows: DataFrame, include_predictions: bool = False, no_negative: bool = False,
                   seed: int = SEED) -> DataFrame:
     """Current clean rows of the keyed tables, from their write history, with ``label`` and ``side``."""
-    return usable_rows(resolve_latest(store_rows), include_predictions, no_negative, seed)
+    return usable_rows(resolve_latest(store_rows), include_predictions, no_negative, seed, store_rows)
 
 
 def usable_rows(current: DataFrame, include_predictions: bool = False, no_negative: bool = False,
-                seed: int = SEED) -> DataFrame:
-    """The clean rows among ``current`` rows of the keyed tables, with ``label`` and ``side``."""
+                seed: int = SEED, history: DataFrame | None = None) -> DataFrame:
+    """The clean rows among ``current`` rows of the keyed tables, with ``label`` and ``side``.
+
+    ``history`` has the stored rows that ``current`` was resolved from; they are quicker to count.
+    """
     sources = ["imported", "predicted"] if include_predictions else ["imported"]
-    rows = spread(clean_rows(current.where(F.col("label_source").isin(*sources))))
+    rows = spread(clean_rows(current.where(F.col("label_source").isin(*sources))), history)
     if no_negative:
         rows = without_negatives(rows)
     return rows.select(
