@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from connwatch.operators.parallel import spread
 from connwatch.operators.running import running_sums
 from connwatch.schema import ENVELOPE_SCHEMA
 
@@ -79,7 +80,7 @@ def stage_landing(envelopes: DataFrame, path: str, batches: int = 4, only: range
     Writes happen in order, so a file stream over ``path`` sees older batches
     first.
     """
-    tagged = landing_batches(envelopes, batches).cache()
+    tagged = landing_batches(spread(envelopes), batches).cache()
     for b in (only if only is not None else range(batches)):
         part = tagged.where(F.col("landing_batch") == b).drop("landing_batch")
         part.write.mode("append").parquet(path)
