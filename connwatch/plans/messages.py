@@ -96,7 +96,7 @@ def rejects_by_reason(spark: SparkSession, tables_dir: str, topic: str = DEFAULT
 
 def replay_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per log position with how often it was delivered."""
-    df = Tables(spark, tables_dir).feed_messages()
+    df = _feed(spark, tables_dir, None)
     return df.groupBy(*POSITION).agg(
         F.max("timestamp").alias("timestamp"),
         F.max("timestampType").alias("timestampType"),
