@@ -168,7 +168,7 @@ def score_batch(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
     # The model just published is scored from memory; it is the saved version.
     version, model = _fit_bayes(spark, tables_dir, root)
     feed = Tables(spark, tables_dir).feed_messages().where(F.col("topic") == topic)
-    valid = prepare(spread(feed.dropDuplicates(POSITION))).where(F.col("reason").isNull())
+    valid = prepare(spread(feed).dropDuplicates(POSITION)).where(F.col("reason").isNull())
     return score_messages(model, valid, version.version).select(*score_columns())
 
 
@@ -391,5 +391,5 @@ def feature_drift(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
     t = Tables(spark, tables_dir)
     trained = training.training_rows(t.record_log()).where(F.col("side") == "train")
     feed = t.feed_messages().where(F.col("topic") == topic)
-    received = prepare(spread(feed.dropDuplicates(POSITION))).where(F.col("reason").isNull())
+    received = prepare(spread(feed).dropDuplicates(POSITION)).where(F.col("reason").isNull())
     return drift.feature_drift(trained, received, new_work_dir(spark, "drift"))
