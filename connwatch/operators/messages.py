@@ -51,7 +51,9 @@ def decode(envelopes: DataFrame, value: str = "value", keep_raw: bool = False) -
     """
     text = payload_text(F.col(value))
     parsed = F.from_json(F.concat(F.lit("["), quote_numbers(text), F.lit("]")), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    braced = F.startswith(strip_space(text), F.lit("{")) & F.endswith(strip_space(text), F.lit("}"))
+    # Trimming goes through the whole payload, so it is left to those that need it.
+    ends = [F.startswith(t, F.lit("{")) & F.endswith(t, F.lit("}")) for t in (text, strip_space(text))]
+    braced = F.when(ends[0], True).otherwise(ends[1])
     df = compute_once(envelopes, F.struct(text.alias("_text"), braced.alias("_braced"), parsed.alias("_all")))
     one = F.when(F.col("_braced") & (F.size("_all") == 1), F.element_at("_all", 1))
     df = df.withColumn("_m", one).withColumn("is_corrupt", F.col("_m").isNull())
@@ -63,9 +65,12 @@ def decode(envelopes: DataFrame, value: str = "value", keep_raw: bool = False) -
 
 
 def cast_numbers(decoded: DataFrame) -> DataFrame:
-    """Replace the numeric text fields by doubles (trimmed; bad text is null)."""
-    parsed = compute_once(decoded, F.struct(*[parse_number(F.col(c)).alias(f"_num_{c}") for c in NUMERIC]))
-    cols = [F.col(f"_num_{c}").alias(c) if c in NUMERIC else F.col(c) for c in decoded.columns]
+    """Replace the numeric text fields by doubles (trimmed; bad text is null).
+
+    One expression goes through an array of them: 38 copies of it make a method too long to be compiled.
+    """
+    parsed = compute_once(decoded, F.struct(F.transform(F.array(*NUMERIC), parse_number).alias("_numbers")))
+    cols = [F.col("_numbers")[NUMERIC.index(c)].alias(c) if c in NUMERIC else F.col(c) for c in decoded.columns]
     return parsed.select(*cols)
 
 
