@@ -56,3 +56,13 @@ def test_few_centres_of_many_rows(spark, k, monkeypatch):
     assert len(found) == k and sum(r.members for r in found) == len(x)
     mean = sum(np.array(r.features) * r.members for r in found) / len(x)
     assert mean == pytest.approx(x.mean(0), rel=0.02, abs=0.02)
+
+
+def test_clustering_ends_at_the_nearest_centres():
+    draw = np.random.default_rng(5)
+    x, weight = draw.normal(size=(600, 3)), draw.integers(1, 4, 600).astype(float)
+    centres, assign = sampling._kmeans_numpy(x, weight, 400, 1, 100)
+    distance = ((x[:, None] - centres) ** 2).sum(2)
+    assert distance[np.arange(600), assign] == pytest.approx(distance.min(1))
+    for c in np.unique(assign):
+        assert centres[c] == pytest.approx(np.average(x[assign == c], axis=0, weights=weight[assign == c]))
