@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from connwatch.functions.scalars import compute_once, parse_event_time, parse_number, strip_space
+from connwatch.functions.scalars import compute_once, parse_event_time, parse_numbers, strip_space
 from connwatch.operators.records import all_finite
 from connwatch.schema import CATEGORICAL, MESSAGE_SCHEMA, NUMERIC
 
@@ -69,7 +69,7 @@ def cast_numbers(decoded: DataFrame) -> DataFrame:
 
     One expression goes through an array of them: 38 copies of it make a method too long to be compiled.
     """
-    parsed = compute_once(decoded, F.struct(F.transform(F.array(*NUMERIC), parse_number).alias("_numbers")))
+    parsed = compute_once(decoded, F.struct(parse_numbers(F.array(*NUMERIC)).alias("_numbers")))
     cols = [F.col("_numbers")[NUMERIC.index(c)].alias(c) if c in NUMERIC else F.col(c) for c in decoded.columns]
     return parsed.select(*cols)
 

@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from connwatch.functions.scalars import alert_text, label_class, parse_event_time, parse_number, split_side
+from connwatch.functions.scalars import alert_text, label_class, parse_event_time, parse_number, parse_numbers, split_side
 from connwatch.operators.messages import decode, prepare
 from connwatch.schema import FEATURES, NUMERIC
 
@@ -27,6 +27,13 @@ def test_parse_number(spark):
     assert got[11:] == [None, None, 7.0, 0.5, 3.0]
 
 
+def test_numbers_parsed_together_are_those_parsed_singly(spark):
+    rows = [["1", "-2.5"], ["1,5", "2"], ["1", None], ["", "1"], ["1", ""], [" 1 ", "2\n"], ["1,", "007"], ["1.5d", "3"], ["1e2", "x"]]
+    df = spark.createDataFrame([(r,) for r in rows], "t array<string>")
+    for r in df.select(parse_numbers(F.col("t")).alias("all"), F.transform("t", parse_number).alias("each")).collect():
+        assert r.all == r.each
+
+
 def test_parse_event_time(spark):
     got = _one_col(spark, ["2026-10-01T00:02:23.385Z", "2026-10-01T02:03:49+02:00", "2026-10-01 05:00:00",
                            "not-a-time", None, "2026"], parse_event_time)
