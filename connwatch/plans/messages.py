@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connwatch.operators import offsets
-from connwatch.operators.parallel import spread
+from connwatch.operators.parallel import one_per_key, spread
 from connwatch.operators.messages import cast_numbers, decode, prepare
 from connwatch.schema import FEATURES, NUMERIC
 from connwatch.session import new_work_dir
@@ -78,10 +78,11 @@ def reject_quarantine(spark: SparkSession, tables_dir: str, topic: str = DEFAULT
     """Write the topic's invalid positions to a table of their own: the first failed rule and the raw payload.
 
     Copies of a position are identical, so positions are de-duplicated before
-    decoding; the de-duplication combines map-side, so a heavily redelivered
+    decoding, each in the task its position falls to, so a heavily redelivered
     partition does not land whole in one task.
     """
-    positions = _feed(spark, tables_dir, topic).dropDuplicates(POSITION)
+    feed = Tables(spark, tables_dir).feed_messages().where(F.col("topic") == topic)
+    positions = one_per_key(feed, POSITION)
     bad = prepare(positions).where(F.col("reason").isNotNull())
     quarantine = new_work_dir(spark, "quarantine")
     bad.select(*POSITION, "reason", "raw_value").write.parquet(quarantine)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from connwatch.operators import drift, models, offsets
-from connwatch.operators.parallel import spread
+from connwatch.operators.parallel import one_per_key
 from connwatch.operators.messages import decode, prepare
 from connwatch.plans import training
 from connwatch.plans.modelling import model_input
@@ -168,7 +168,7 @@ def score_batch(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
     # The model just published is scored from memory; it is the saved version.
     version, model = _fit_bayes(spark, tables_dir, root)
     feed = Tables(spark, tables_dir).feed_messages().where(F.col("topic") == topic)
-    valid = prepare(spread(feed).dropDuplicates(POSITION)).where(F.col("reason").isNull())
+    valid = prepare(one_per_key(feed, POSITION)).where(F.col("reason").isNull())
     return score_messages(model, valid, version.version).select(*score_columns())
 
 
@@ -184,8 +184,9 @@ def _scored_stream(spark: SparkSession, tables_dir: str, work: str, model_root:
     loaded: dict = {}
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        prepared = prepare(batch.where(F.col("topic") == topic).dropDuplicates(POSITION))
-        if prepared.isEmpty():
+        delivered = batch.where(F.col("topic") == topic)
+        rows = delivered.count()
+        if not rows:
             return
         # Only this batch's own version folder is read; a retried batch finds it.
         try:
@@ -198,7 +199,7 @@ def _scored_stream(spark: SparkSession, tables_dir: str, work: str, model_root:
             overwrite_partitions(entry, f"{work}/versions", ["batch_id"])
         if chosen not in loaded:
             loaded[chosen] = models.load_version(spark, model_root, chosen)
-        valid = prepared.where(F.col("reason").isNull())
+        valid = prepare(one_per_key(delivered, POSITION, rows)).where(F.col("reason").isNull())
         scored = score_messages(loaded[chosen], valid, chosen).select(*score_columns())
         overwrite_partitions(scored.withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"])
 
@@ -391,5 +392,5 @@ def feature_drift(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
     t = Tables(spark, tables_dir)
     trained = training.training_rows(t.record_log()).where(F.col("side") == "train")
     feed = t.feed_messages().where(F.col("topic") == topic)
-    received = prepare(spread(feed).dropDuplicates(POSITION)).where(F.col("reason").isNull())
+    received = prepare(one_per_key(feed, POSITION)).where(F.col("reason").isNull())
     return drift.feature_drift(trained, received, new_work_dir(spark, "drift"))

@@ -38,3 +38,13 @@ def test_number_parsing_is_planned_once(spark, capsys):
     rows = spark.createDataFrame([tuple("7" for _ in FEATURES)], FEATURES)
     cast_numbers(rows).explain()
     assert capsys.readouterr().out.count("infinity") <= 2
+
+
+def test_repeats_are_dropped_in_bounded_tasks_after_one_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr(parallel, "TASK_ROWS", 50)
+    rows = spark.range(0, 4000, 1, 2).select((F.col("id") % 2000).alias("key"), F.lit("text").alias("value"))
+    kept = parallel.one_per_key(rows, ["key"])
+    assert kept.count() == kept.select("key").distinct().count() == 2000
+    assert _largest(kept) <= 60
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
