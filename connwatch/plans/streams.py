@@ -314,8 +314,8 @@ def backlog_detection(spark: SparkSession, tables_dir: str, topic: str = DEFAULT
     committed = offsets.ledger_from_commits(t.offset_commits(), topic)
     # The store takes over the earlier detector's ledger, so the new one starts where that stopped.
     det.store.commit(one_row(spark, write_id="earlier-ledger"), "0", committed.withColumn("write_id", F.lit("earlier-ledger")))
-    stage_bounded(offsets.after_ledger(feed, committed, topic), f"{work}/landing", most, work)
-    query = det.start(_envelopes(spark, f"{work}/landing", 1), f"{work}/checkpoint", {"processingTime": "5 seconds"})
+    files = stage_bounded(offsets.after_ledger(feed, committed, topic), f"{work}/landing", most, work)
+    query = det.start(_envelopes(spark, f"{work}/landing", files), f"{work}/checkpoint", {"processingTime": "5 seconds"})
     query.processAllAvailable()
     query.stop()
     lowest = feed.groupBy("partition").agg(F.min("offset").alias("lowest"))

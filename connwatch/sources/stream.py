@@ -13,9 +13,12 @@ so a stream over the folder sees the log as the bus would deliver it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from connwatch.operators import parallel
 from connwatch.operators.parallel import spread
 from connwatch.operators.running import running_sums
 from connwatch.schema import ENVELOPE_SCHEMA
@@ -87,18 +90,21 @@ def stage_landing(envelopes: DataFrame, path: str, batches: int = 4, only: range
     tagged.unpersist()
 
 
-def stage_bounded(envelopes: DataFrame, path: str, most: int | None, work: str) -> None:
-    """Write one topic's envelopes to ``path`` in files of at most ``most`` positions (default: a fifth), in log order.
+def stage_bounded(envelopes: DataFrame, path: str, most: int | None, work: str) -> int:
+    """Write one topic's envelopes to ``path`` in deliveries of at most ``most`` positions (default: a fifth), in log order.
 
-    A stream that takes one file at a time then has bounded micro-batches. A
-    position's repeats share its file. ``work`` is a new folder for the numbering.
+    Returns the number of files in each delivery. A stream that takes so many at a time
+    has bounded micro-batches. A position's repeats share its delivery. ``work`` is a new
+    folder for the numbering.
     """
     at = F.struct("partition", "offset")
     placed = running_sums(envelopes.select(at.alias("at"), F.lit(1).alias("place")).distinct(), [], "at", ["place"], f"{work}/places")
     total = placed.agg(F.max("place")).first()[0] or 0
     most = most or max(1, -(-total // 5))
-    numbered = placed.select("at.*", F.floor((F.col("place") - 1) / most).alias("file"))
-    envelopes.join(numbered, ["partition", "offset"]).write.partitionBy("file").parquet(f"{work}/numbered")
-    for file in range(-(-total // most)):
-        part = envelopes.sparkSession.read.schema(envelopes.schema).parquet(f"{work}/numbered/file={file}")
-        part.select(envelopes.columns).coalesce(1).write.mode("append").parquet(path)
+    files = math.ceil(most / parallel.TASK_ROWS)
+    numbered = placed.select("at.*", F.floor((F.col("place") - 1) / most).alias("delivery"))
+    envelopes.join(numbered, ["partition", "offset"]).write.partitionBy("delivery").parquet(f"{work}/numbered")
+    for delivery in range(-(-total // most)):
+        part = envelopes.sparkSession.read.schema(envelopes.schema).parquet(f"{work}/numbered/delivery={delivery}")
+        part.select(envelopes.columns).repartition(files).write.mode("append").parquet(path)
+    return files

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from connwatch.operators import parallel
 from connwatch.operators.messages import cast_numbers
 from connwatch.schema import FEATURES
-from connwatch.sources.stream import stage_landing
+from connwatch.sources.stream import stage_bounded, stage_landing
 
 
 def _largest(df) -> int:
@@ -48,3 +48,13 @@ def test_repeats_are_dropped_in_bounded_tasks_after_one_shuffle(spark, monkeypat
     assert _largest(kept) <= 60
     kept.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_files_of_a_large_delivery_are_bounded(spark, work, monkeypatch):
+    monkeypatch.setattr(parallel, "TASK_ROWS", 50)
+    feed = spark.range(0, 1000, 1, 1).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    files = stage_bounded(feed, work + "/landing", 400, work)
+    assert files == 8
+    sizes = spark.read.parquet(work + "/landing").groupBy(F.input_file_name()).agg(F.count("*").alias("n"), F.max("offset").alias("last")).collect()
+    assert len(sizes) == 3 * files and sum(r.n for r in sizes) == 1000 and max(r.n for r in sizes) <= 60
+    assert sum(r.last < 400 for r in sizes) == files  # the first delivery has the first positions
