@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from connwatch.operators import sampling
+from connwatch.operators import clustering, sampling
 from connwatch.operators.sampling import centroid_undersample, sharded_undersample
 
 
@@ -66,3 +66,31 @@ def test_clustering_ends_at_the_nearest_centres():
     assert distance[np.arange(600), assign] == pytest.approx(distance.min(1))
     for c in np.unique(assign):
         assert centres[c] == pytest.approx(np.average(x[assign == c], axis=0, weights=weight[assign == c]))
+
+
+def _plain_kmeans(x, c, turns: int):
+    for _ in range(turns):
+        own = ((x[:, None] - c) ** 2).sum(2).argmin(1)
+        c = np.array([x[own == i].mean(0) if (own == i).any() else c[i] for i in range(len(c))])
+    return c
+
+
+@pytest.mark.parametrize("k", [40, 600])
+def test_many_centres_are_those_of_comparing_every_row_with_every_centre(spark, k, monkeypatch):
+    monkeypatch.setattr(sampling, "FEW_CENTRES", 10)
+    monkeypatch.setattr(sampling, "KMEANS_MAX_ITER", 2)
+    monkeypatch.setattr(clustering, "CELL_ROWS", 50)
+    started = []
+    monkeypatch.setattr(clustering, "_up_to", lambda points, k, first=clustering._up_to: started.append((points, first(points, k))) or started[-1][1])
+    x, rows = _rows(spark, 900)
+    found = centroid_undersample(rows, k).collect()
+    points, chosen = started[0]
+    expected = _plain_kmeans(x, np.array([r.x for r in points.where(chosen).collect()]), 2)
+    assert sorted(r.centroid_id for r in found) == list(range(k))
+    assert np.array(sorted(r.features for r in found)) == pytest.approx(np.array(sorted(expected.tolist())))
+
+
+def test_no_more_centres_than_distinct_rows(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "FEW_CENTRES", 10)
+    rows = spark.range(300).select(array_to_vector(F.array((F.col("id") % 25).cast("double"), F.lit(0.0))).alias("features"))
+    assert sorted(r.features[0] for r in centroid_undersample(rows, 60).collect()) == list(map(float, range(25)))
