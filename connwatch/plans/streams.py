@@ -152,8 +152,10 @@ def _bayes_version(spark: SparkSession, tables_dir: str, model_root: str) -> mod
 
 
 def _fit_bayes(spark: SparkSession, tables_dir: str, model_root: str):
-    rows = model_input(spark, tables_dir, no_negative=True)
-    model = models.fit_model(rows.where(F.col("side") == "train"), "naive_bayes")
+    # Fitting makes several passes over these rows.
+    train = model_input(spark, tables_dir, no_negative=True).where(F.col("side") == "train").cache()
+    model = models.fit_model(train, "naive_bayes")
+    train.unpersist()
     return models.publish(spark, model, model_root, "naive_bayes"), model
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from connwatch.operators import chisq
 from connwatch.operators.features import fit_encoding, string_index_table
+from connwatch.operators.records import clean_rows
 from connwatch.schema import CATEGORICAL, FEATURES, NUMERIC
 
 
@@ -80,7 +82,6 @@ def test_chi_square_two_by_two(spark):
 
 
 def test_chi_square_matches_mllib(spark, small):
-    from connwatch.operators.records import clean_rows
     from connwatch.sources import Tables
 
     rows = clean_rows(Tables(spark, small).conn_records()).withColumn("label", F.col("xattack"))
@@ -108,3 +109,15 @@ def test_select_slots_keeps_ascending_order(spark):
     df = spark.createDataFrame([(Vectors.dense([1.0, 2.0, 3.0, 4.0]),)], ["features"])
     out = chisq.select_slots(df, [3, 0]).first().selected
     assert out == [1.0, 4.0]
+
+
+def test_filter_for_clean_rows_is_compiled(spark, capsys):
+    usual = {c: "tcp" if c in CATEGORICAL else 1.0 for c in FEATURES} | {"xattack": 2.0}
+    odd = [{"src_bytes": None}, {"src_bytes": float("nan")}, {"count": float("-inf")}, {"service": None},
+           {"xattack": None}, {"xattack": -1.0}, {"xattack": 0.5}, {"xattack": float("inf")}]
+    kinds = ", ".join(f"{c} {'string' if c in CATEGORICAL else 'double'}" for c in usual)
+    rows = spark.createDataFrame([tuple((usual | change).values()) for change in [{}, {"count": -3.0}, *odd]], kinds)
+    assert sorted(r["count"] for r in clean_rows(rows).collect()) == [-3.0, 1.0]
+    clean_rows(rows).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # Java interprets longer methods
